@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import portfolio
+from loanlens.plans import cards, demographics, districts, portfolio, reconcile, screening
 from loanlens.sources.tables import load_tables
 
 
@@ -43,3 +43,158 @@ def district_top_accounts(spark: SparkSession, source: str) -> DataFrame:
 def loan_trends_by_region_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Loan count and amount by owner region, district and year, with subtotals."""
     return portfolio.loan_trends_by_region_rollup(load_tables(spark, source))
+
+
+def repaid_by_gender_all_holders(spark: SparkSession, source: str) -> DataFrame:
+    """Repaid amount by the gender of every account holder."""
+    return reconcile.repaid_by_gender_all_holders(load_tables(spark, source))
+
+
+def reconcile_all_holders(spark: SparkSession, source: str) -> DataFrame:
+    """Control total of the all-holder gender totals against the loan table."""
+    return reconcile.reconcile_all_holders(load_tables(spark, source))
+
+
+def holders_per_account(spark: SparkSession, source: str) -> DataFrame:
+    """Client links per account, most first."""
+    return reconcile.holders_per_account(load_tables(spark, source))
+
+
+def account_holders(spark: SparkSession, source: str) -> DataFrame:
+    """All client links of account 1095."""
+    return reconcile.account_holders(load_tables(spark, source))
+
+
+def repaid_by_gender_owners(spark: SparkSession, source: str) -> DataFrame:
+    """Repaid amount by the gender of account owners only."""
+    return reconcile.repaid_by_gender_owners(load_tables(spark, source))
+
+
+def reconcile_owners(spark: SparkSession, source: str) -> DataFrame:
+    """Control total of the owner gender totals against the loan table."""
+    return reconcile.reconcile_owners(load_tables(spark, source))
+
+
+def repayment_control_report(spark: SparkSession, source: str) -> DataFrame:
+    """Both control totals and the counts that explain them."""
+    return reconcile.repayment_control_report(load_tables(spark, source))
+
+
+def stage_result(spark: SparkSession, source: str) -> DataFrame:
+    """The gender-age profile staged as a snapshot and read back."""
+    return reconcile.stage_result(load_tables(spark, source))
+
+
+def restage_result(spark: SparkSession, source: str) -> DataFrame:
+    """Owner totals staged under a name that first held all-holder totals."""
+    return reconcile.restage_result(load_tables(spark, source))
+
+
+def gender_age_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Repaid amount and count per owner gender and age."""
+    return demographics.gender_age_profile(load_tables(spark, source))
+
+
+def gender_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Unweighted mean age group and loan count per owner gender."""
+    return demographics.gender_summary(load_tables(spark, source))
+
+
+def client_birth_years(spark: SparkSession, source: str) -> DataFrame:
+    """Birth year of every client."""
+    return demographics.client_birth_years(load_tables(spark, source))
+
+
+def client_average_age(spark: SparkSession, source: str) -> DataFrame:
+    """Mean age of all clients as of 2021."""
+    return demographics.client_average_age(load_tables(spark, source))
+
+
+def district_loan_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Repaid loans per owner's home district, largest first."""
+    return districts.district_loan_summary(load_tables(spark, source))
+
+
+def district_loan_share(spark: SparkSession, source: str) -> DataFrame:
+    """Each district's share of the repaid total."""
+    return districts.district_loan_share(load_tables(spark, source))
+
+
+def region_loan_share(spark: SparkSession, source: str) -> DataFrame:
+    """Each region's share of the repaid total."""
+    return districts.region_loan_share(load_tables(spark, source))
+
+
+def district_distinct_borrowers(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct repaying owners per home district."""
+    return districts.district_distinct_borrowers(load_tables(spark, source))
+
+
+def approx_distinct_borrowers_by_district(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate distinct repaying owners per district."""
+    return districts.approx_distinct_borrowers_by_district(load_tables(spark, source))
+
+
+def client_screen(spark: SparkSession, source: str) -> DataFrame:
+    """Owners born after 1990 with over 5 repaid loans and a balance over 1000."""
+    return screening.client_screen(load_tables(spark, source))
+
+
+def clients_born_after(spark: SparkSession, source: str) -> DataFrame:
+    """Clients born after 1990-12-31."""
+    return screening.clients_born_after(load_tables(spark, source))
+
+
+def loans_per_client(spark: SparkSession, source: str) -> DataFrame:
+    """Loans of any status per owner, most first."""
+    return screening.loans_per_client(load_tables(spark, source))
+
+
+def client_balances(spark: SparkSession, source: str) -> DataFrame:
+    """Owners with a repaid balance over 1000, with both terms."""
+    return screening.client_balances(load_tables(spark, source))
+
+
+def client_screen_relaxed(spark: SparkSession, source: str) -> DataFrame:
+    """The client screen with only its balance test."""
+    return screening.client_screen_relaxed(load_tables(spark, source))
+
+
+def screen_condition_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Owners passing each screen test alone and together."""
+    return screening.screen_condition_counts(load_tables(spark, source))
+
+
+def card_expirations(spark: SparkSession, source: str) -> DataFrame:
+    """Every card with holder, expiry date and region."""
+    return cards.card_expirations(load_tables(spark, source))
+
+
+def cards_expiring_soon(spark: SparkSession, source: str) -> DataFrame:
+    """Cards expiring in the week from 2000-01-01."""
+    return cards.cards_expiring_soon(load_tables(spark, source))
+
+
+def expiration_report(spark: SparkSession, source: str) -> DataFrame:
+    """Cards expired in the week up to 2000-05-18."""
+    return cards.expiration_report(load_tables(spark, source))
+
+
+def cards_by_region_year(spark: SparkSession, source: str) -> DataFrame:
+    """Cards and distinct holders per region and issue year."""
+    return cards.cards_by_region_year(load_tables(spark, source))
+
+
+def card_expiry_volume_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Cards expiring per month and region."""
+    return cards.card_expiry_volume_by_month(load_tables(spark, source))
+
+
+def card_holder_type_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Cards per holder type and region."""
+    return cards.card_holder_type_counts(load_tables(spark, source))
+
+
+def borrowers_without_card(spark: SparkSession, source: str) -> DataFrame:
+    """Repaying owners without any card."""
+    return cards.borrowers_without_card(load_tables(spark, source))
