@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import cards, demographics, districts, portfolio, reconcile, screening
+from loanlens.plans import cards, demographics, districts, expiry_tables, exports, portfolio, reconcile, screening
+from loanlens.session import scratch_path
 from loanlens.sources.tables import load_tables
 
 
@@ -198,3 +199,54 @@ def card_holder_type_counts(spark: SparkSession, source: str) -> DataFrame:
 def borrowers_without_card(spark: SparkSession, source: str) -> DataFrame:
     """Repaying owners without any card."""
     return cards.borrowers_without_card(load_tables(spark, source))
+
+
+def refresh_expiration_report(spark: SparkSession, source: str) -> DataFrame:
+    """Create the expiry report table, refresh it for 2000-05-18 then 2000-07-26, return it."""
+    t = load_tables(spark, source)
+    return expiry_tables.refresh_calls(spark, t, scratch_path(spark, "cards_at_expiration"))
+
+
+def refresh_expiration_report_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """As refresh_expiration_report, with rows breaking constraints set aside, not failing."""
+    t = load_tables(spark, source)
+    return expiry_tables.refresh_calls_with_quarantine(
+        spark, t, scratch_path(spark, "cards_at_expiration"), scratch_path(spark, "expiry_quarantine")
+    )
+
+
+def expiration_report_history(spark: SparkSession, source: str) -> DataFrame:
+    """Per-date expiry history: 2000-05-18, 2000-07-26 and 2000-05-18 again."""
+    t = load_tables(spark, source)
+    return expiry_tables.expiration_report_history(spark, t, scratch_path(spark, "expiration_history"))
+
+
+def expiration_report_backfill(spark: SparkSession, source: str) -> DataFrame:
+    """Daily expiry reports for every date of 2000, written by report date."""
+    t = load_tables(spark, source)
+    return expiry_tables.expiration_report_backfill(spark, t, scratch_path(spark, "expiration_backfill"))
+
+
+def scan_loan_typed(spark: SparkSession, source: str) -> DataFrame:
+    """The loan table with its declared column types."""
+    return exports.scan_loan_typed(spark, source)
+
+
+def load_bank_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Check and write the six tables as typed tables; rows written per table."""
+    return exports.load_bank_tables(spark, source, scratch_path(spark, "typed_tables"))
+
+
+def export_csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
+    """The loan-trend report written as CSV and read back with its schema."""
+    return exports.export_csv_roundtrip(load_tables(spark, source), scratch_path(spark, "loan_trends_csv"))
+
+
+def report_csv_exports(spark: SparkSession, source: str) -> DataFrame:
+    """The nine published reports written as CSV folders; rows per report."""
+    return exports.report_csv_exports(load_tables(spark, source), scratch_path(spark, "report_csv"))
+
+
+def client_portfolio_table(spark: SparkSession, source: str) -> DataFrame:
+    """One wide row per client, written as a table and read back."""
+    return exports.client_portfolio_table(load_tables(spark, source), scratch_path(spark, "client_portfolio"))
