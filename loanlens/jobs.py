@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import cards, demographics, districts, expiry_tables, exports, portfolio, reconcile, screening
+from loanlens.plans import (
+    cards,
+    demographics,
+    districts,
+    expiry_tables,
+    exports,
+    portfolio,
+    quality,
+    rates,
+    reconcile,
+    screening,
+    snapshots,
+)
 from loanlens.session import scratch_path
 from loanlens.sources.tables import load_tables
 
@@ -250,3 +262,70 @@ def report_csv_exports(spark: SparkSession, source: str) -> DataFrame:
 def client_portfolio_table(spark: SparkSession, source: str) -> DataFrame:
     """One wide row per client, written as a table and read back."""
     return exports.client_portfolio_table(load_tables(spark, source), scratch_path(spark, "client_portfolio"))
+
+
+def bank_integrity_report(spark: SparkSession, source: str) -> DataFrame:
+    """Nine integrity counts over the bank tables."""
+    return quality.bank_integrity_report(load_tables(spark, source))
+
+
+def duplicate_loan_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Loan numbers stored more than once, with row and version counts."""
+    return quality.duplicate_loan_rows(load_tables(spark, source))
+
+
+def late_loan_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Loan rows loaded 30 or more days after their grant day."""
+    return quality.late_loan_rows(load_tables(spark, source))
+
+
+def accounts_without_owner(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts with no owner link."""
+    return quality.accounts_without_owner(load_tables(spark, source))
+
+
+def repayment_rate_by_district(spark: SparkSession, source: str) -> DataFrame:
+    """Share of loans not repaid per owner's district."""
+    return rates.repayment_rate_by_district(load_tables(spark, source))
+
+
+def repayment_rate_by_group(spark: SparkSession, source: str) -> DataFrame:
+    """Share of loans not repaid per owner gender and birth decade."""
+    return rates.repayment_rate_by_group(load_tables(spark, source))
+
+
+def repayment_rate_by_term(spark: SparkSession, source: str) -> DataFrame:
+    """Share of loans not repaid per term in months."""
+    return rates.repayment_rate_by_term(load_tables(spark, source))
+
+
+def repayment_rate_by_vintage(spark: SparkSession, source: str) -> DataFrame:
+    """Share of loans not repaid per grant year and quarter."""
+    return rates.repayment_rate_by_vintage(load_tables(spark, source))
+
+
+def approx_loan_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate loan amount quartiles per grant year."""
+    return rates.approx_loan_amount_quantiles(load_tables(spark, source))
+
+
+def approx_heavy_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts holding at least 1% of all loan rows."""
+    return rates.approx_heavy_accounts(load_tables(spark, source))
+
+
+def loan_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Invalid loan rows with their reason; valid rows go to a clean table."""
+    return quality.loan_quarantine(
+        load_tables(spark, source), scratch_path(spark, "clean_loan"), scratch_path(spark, "loan_quarantine")
+    )
+
+
+def loan_current_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """The newest row per loan, written as a table and read back."""
+    return snapshots.loan_current_snapshot(load_tables(spark, source), scratch_path(spark, "current_loans"))
+
+
+def loan_status_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """Current loans before 1998 with the later rows merged in (twice)."""
+    return snapshots.loan_status_upsert(load_tables(spark, source), scratch_path(spark, "current_loans"))
