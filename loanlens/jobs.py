@@ -17,10 +17,12 @@ from loanlens.plans import (
     districts,
     expiry_tables,
     exports,
+    households,
     portfolio,
     quality,
     rates,
     reconcile,
+    risk,
     screening,
     snapshots,
 )
@@ -329,3 +331,23 @@ def loan_current_snapshot(spark: SparkSession, source: str) -> DataFrame:
 def loan_status_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Current loans before 1998 with the later rows merged in (twice)."""
     return snapshots.loan_status_upsert(load_tables(spark, source), scratch_path(spark, "current_loans"))
+
+
+def shared_account_households(spark: SparkSession, source: str) -> DataFrame:
+    """Households of clients linked through shared accounts."""
+    return households.shared_account_households(load_tables(spark, source))
+
+
+def repayment_risk_model(spark: SparkSession, source: str) -> DataFrame:
+    """Risk scores of held-out loans from a model trained on the others; the model is saved."""
+    return risk.repayment_risk_model(load_tables(spark, source), scratch_path(spark, "risk_model"))
+
+
+def repayment_factor_importance(spark: SparkSession, source: str) -> DataFrame:
+    """Loan and owner attributes ranked by information value for non-repayment."""
+    return risk.repayment_factor_importance(load_tables(spark, source))
+
+
+def client_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Each client's offer segment by age, gender, region and borrowing."""
+    return risk.client_segments(load_tables(spark, source))
