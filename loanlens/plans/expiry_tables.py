@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.dates import add_years, as_date, issue_range_for_expiry
 from loanlens.operators.relations import card_holders
 from loanlens.plans.cards import _CARD_ROWS_SQL, expiration_report, expiration_report_sql
+from loanlens.session import folder_exists
 from loanlens.sources import report_table as rt
 from loanlens.sources.tables import BankTables
 
@@ -139,11 +140,8 @@ def expiration_report_backfill(
     data_path = f"{location.rstrip('/')}/reports"
     progress_path = f"{location.rstrip('/')}/_progress"
     done = set()
-    try:
+    if folder_exists(spark, progress_path):
         done = {r["chunk_start"] for r in spark.read.parquet(progress_path).select("chunk_start").collect()}
-    except Exception as err:  # no progress recorded yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
     processed = 0
     chunk_start = start_d
     while chunk_start <= end_d:

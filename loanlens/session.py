@@ -77,3 +77,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{SCRATCH_NAME}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet dataset."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
