@@ -1,59 +1,54 @@
 """Global ranks without a single-partition window.
 
 ``RANK() OVER (ORDER BY x DESC)`` with no partition sends every row to one
-task.  Here the rank of a value v is computed as 1 + (number of rows whose
-value is strictly greater), in three distributed steps:
+task.  Here the rank of a value v is 1 + (number of rows whose value is
+strictly greater), computed in one distributed plan:
 
 1. a histogram of distinct values (partial aggregation collapses hot values,
    so a value shared by a third of all rows is one row after the map side);
-2. value buckets cut at approximate quantiles of the histogram.  The cut
-   points are fixed literals, so a recomputed task after an executor loss
-   lands every value in the same bucket; bucket totals are one small row per
-   bucket and their running offsets are computed on that tiny table;
-3. a window per bucket over distinct values adds the rows of greater values
-   inside the bucket.
-
-The ranked histogram is joined back by value (NULL-safe: NULL values rank
-after every non-NULL value and share one rank).  Ties share a rank and leave
-a gap, as ``RANK`` does.
+2. value buckets that are a fixed, order-preserving function of the value:
+   its bit length and its leading 12 bits.  There are at most 64 x 4096
+   buckets whatever the data, so the per-bucket totals and their running
+   offsets form a small table of bounded size, and a recomputed task after
+   an executor loss puts every value in the same bucket;
+3. a window per bucket over its distinct values adds the rows of greater
+   values inside the bucket.  A bucket spans at most 1/2048 of its values'
+   magnitude, which bounds the distinct values it can hold.
+
+The ranked histogram is joined back by value (NULL-safe: NULL ranks after
+every non-NULL value, all NULLs sharing one rank).  Ties share a rank and
+leave a gap, as ``RANK`` does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 64
+MANTISSA_BITS = 12
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _bucket_of(value: Column, cuts: list) -> Column:
-    """Index of the value's bucket: how many cut points lie strictly below it."""
-    if not cuts:
-        return F.lit(0)
-    literals = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(literals, lambda c: c < value))
+def value_bucket(name: str) -> Column:
+    """Order-preserving bucket of an integral column: bit length and leading bits, signed; NULL stays NULL."""
+    magnitude = f"abs(CAST(`{name}` AS BIGINT))"
+    bits = f"(CASE WHEN {magnitude} = 0 THEN 0 ELSE length(bin({magnitude})) END)"
+    lead = f"shiftright({magnitude}, greatest({bits} - {MANTISSA_BITS}, 0))"
+    unsigned = f"(CAST({bits} AS BIGINT) * {1 << MANTISSA_BITS} + {lead})"
+    return F.expr(f"CASE WHEN `{name}` < 0 THEN -{unsigned} - 1 ELSE {unsigned} END")
 
 
-def rank_descending(
-    df: DataFrame,
-    value: str,
-    rank_name: str,
-    buckets: int = DEFAULT_BUCKETS,
-    relative_error: float = 0.001,
-) -> DataFrame:
-    """Add ``rank_name`` (INT): 1 + number of rows with a strictly greater ``value``."""
+def rank_descending(df: DataFrame, value: str, rank_name: str) -> DataFrame:
+    """Add ``rank_name`` (INT): 1 + number of rows with a strictly greater integral ``value``."""
+    if not isinstance(df.schema[value].dataType, _INTEGRAL):
+        raise TypeError(f"rank_descending needs an integral column, {value} is {df.schema[value].dataType}")
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = hist.approxQuantile(value, probabilities, relative_error) if buckets > 1 else []
-    cuts = sorted({c for c in cuts if c is not None and c == c})
-    bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(_bucket_of(F.col(value), cuts))
-    hist = hist.withColumn("_bucket", bucket)
+    hist = hist.withColumn("_bucket", F.coalesce(value_bucket(value), F.lit(-(1 << 62))))
 
     totals = hist.groupBy("_bucket").agg(F.sum("_rows").alias("_bucket_rows"))
     higher = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", F.coalesce(F.sum("_bucket_rows").over(higher), F.lit(0)).alias("_offset")
-    )
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_rows").over(higher), F.lit(0)).alias("_offset"))
 
     within = (
         Window.partitionBy("_bucket")
@@ -62,8 +57,6 @@ def rank_descending(
     )
     ranked = hist.join(F.broadcast(offsets), "_bucket").select(
         F.col(value).alias("_value"),
-        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_rows").over(within), F.lit(0)))
-        .cast("int")
-        .alias(rank_name),
+        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_rows").over(within), F.lit(0))).cast("int").alias(rank_name),
     )
     return df.join(ranked, df[value].eqNullSafe(ranked["_value"])).drop("_value")

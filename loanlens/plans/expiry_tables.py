@@ -134,7 +134,9 @@ def expiration_report_backfill(
     then records itself in ``<location>/_progress``; a later run skips the
     recorded chunks.  A run stopped at any point (or limited by
     ``max_chunks``) and started again therefore ends with every date present
-    once: a chunk interrupted before its record is simply rewritten.
+    once: a chunk interrupted before its record is simply rewritten.  Rows
+    are rebalanced by report date before the write, so each date folder gets
+    few files and a busy date is split adaptively rather than sent to one task.
     """
     start_d, end_d = as_date(start), as_date(end)
     data_path = f"{location.rstrip('/')}/reports"
@@ -151,6 +153,7 @@ def expiration_report_backfill(
                 break
             (
                 expiry_report_range(t, chunk_start, chunk_end, days, valid_years)
+                .hint("rebalance", "generated_for_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("generated_for_date")

@@ -111,9 +111,7 @@ ORDER BY loan_count DESC, loan_sum DESC, avg_loan ASC, account_id ASC
 """
 
 
-def account_loan_ranking(
-    t: BankTables, statuses: Sequence[str] = REPAID_STATUSES, buckets: int = 64
-) -> DataFrame:
+def account_loan_ranking(t: BankTables, statuses: Sequence[str] = REPAID_STATUSES) -> DataFrame:
     """Per-account repaid totals with two independent global ranks, by sum and by count.
 
     Both ranks are descending; ties share a rank and leave a gap, and NULL
@@ -121,8 +119,8 @@ def account_loan_ranking(
     window over the whole table (see :mod:`loanlens.operators.ranking`).
     """
     summary = _account_summary(t, statuses)
-    by_sum = rank_descending(summary, "loan_sum", "rank_by_sum", buckets)
-    by_both = rank_descending(by_sum, "loan_count", "rank_by_count", buckets)
+    by_sum = rank_descending(summary, "loan_sum", "rank_by_sum")
+    by_both = rank_descending(by_sum, "loan_count", "rank_by_count")
     return by_both.select(
         "account_id", "loan_count", "loan_sum", "avg_loan", "rank_by_sum", "rank_by_count"
     )

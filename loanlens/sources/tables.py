@@ -9,7 +9,7 @@ footer is read for that check, so it costs no scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,35 +85,70 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-@dataclass(frozen=True)
 class BankTables:
     """The six bank tables as typed DataFrames.
 
-    Nothing is read until an action runs: each attribute is a lazy scan, so a
-    report only touches the tables and columns it uses.
+    A table is opened (its schema checked) the first time a report asks for
+    it, and every table is a lazy scan, so a report only touches the tables
+    and columns it uses.  ``readers`` maps each attribute to a function that
+    returns the typed DataFrame.
     """
 
-    district: DataFrame
-    account: DataFrame
-    client: DataFrame
-    disp: DataFrame
-    loan: DataFrame
-    card: DataFrame
+    ATTRIBUTES = {
+        "district": "district",
+        "account": "bank_account",
+        "client": "bank_client",
+        "disp": "disp",
+        "loan": "loan",
+        "card": "card",
+    }
 
+    def __init__(self, readers: dict[str, Callable[[], DataFrame]]):
+        self._readers = readers
+        self._frames: dict[str, DataFrame] = {}
 
-def load_tables(spark: SparkSession, source: str) -> BankTables:
-    """Read the six tables stored as ``<source>/<name>.parquet``."""
+    def _get(self, attribute: str) -> DataFrame:
+        if attribute not in self._frames:
+            self._frames[attribute] = self._readers[attribute]()
+        return self._frames[attribute]
 
-    def read(name: str) -> DataFrame:
-        return read_table(spark, table_path(source, name), name)
+    @classmethod
+    def of(cls, **frames: DataFrame) -> "BankTables":
+        """Wrap DataFrames already in hand (for example built in a test)."""
+        return cls({name: (lambda df=df: df) for name, df in frames.items()})
+
+    @property
+    def district(self) -> DataFrame:
+        return self._get("district")
+
+    @property
+    def account(self) -> DataFrame:
+        return self._get("account")
+
+    @property
+    def client(self) -> DataFrame:
+        return self._get("client")
 
+    @property
+    def disp(self) -> DataFrame:
+        return self._get("disp")
+
+    @property
+    def loan(self) -> DataFrame:
+        return self._get("loan")
+
+    @property
+    def card(self) -> DataFrame:
+        return self._get("card")
+
+
+def load_tables(spark: SparkSession, source: str) -> BankTables:
+    """The six tables stored as ``<source>/<name>.parquet``, each opened when first used."""
     return BankTables(
-        district=read("district"),
-        account=read("bank_account"),
-        client=read("bank_client"),
-        disp=read("disp"),
-        loan=read("loan"),
-        card=read("card"),
+        {
+            attribute: (lambda name=name: read_table(spark, table_path(source, name), name))
+            for attribute, name in BankTables.ATTRIBUTES.items()
+        }
     )
 
 
@@ -128,10 +163,5 @@ def tables_from_catalog(spark: SparkSession, database: str) -> BankTables:
         )
 
     return BankTables(
-        district=read("district"),
-        account=read("bank_account"),
-        client=read("bank_client"),
-        disp=read("disp"),
-        loan=read("loan"),
-        card=read("card"),
+        {attribute: (lambda name=name: read(name)) for attribute, name in BankTables.ATTRIBUTES.items()}
     )
