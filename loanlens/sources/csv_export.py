@@ -31,6 +31,14 @@ def export_csv(df: DataFrame, path: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV folder written by :func:`export_csv` with a declared schema.
 
-    Malformed lines fail the read instead of turning into NULLs.
+    Malformed lines fail the read instead of turning into NULLs.  Quoted
+    fields may span lines, so each part file is parsed whole by one task;
+    an export is written as many part files, which keeps the read parallel.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
