@@ -163,21 +163,61 @@ def start_card_expirations(
     return _trigger(writer, available_now, None).start()
 
 
+MONTH_STATE = "loan_count LONG, loan_sum LONG, amounts LONG"
+MONTH_TOTALS = "month_start TIMESTAMP, loan_count LONG, loan_sum LONG"
+
+
+def _fold_month(key, batches, state):
+    """Add a month's new rows to its running totals, unless the month is already behind the watermark.
+
+    The state is retired (event-time timeout) once the watermark passes the
+    month; rows for a retired or late month are dropped, never counted.
+    """
+    import pandas as pd
+
+    month_ms = int(pd.Timestamp(key[0]).timestamp() * 1000)
+    if state.hasTimedOut:
+        state.remove()
+        return
+    count, total, amounts = state.get if state.exists else (0, 0, 0)
+    late = month_ms < state.getCurrentWatermarkMs()
+    for pdf in batches:
+        if late:
+            continue
+        count += len(pdf)
+        amounts += int(pdf["amount"].notna().sum())
+        total += int(pdf["amount"].sum())
+    if late:
+        return
+    state.update((count, total, amounts))
+    state.setTimeoutTimestamp(month_ms + 1)
+    yield pd.DataFrame(
+        {"month_start": [key[0]], "loan_count": [count], "loan_sum": [total if amounts else None]}
+    )
+
+
 def start_monthly_totals_with_lateness(
     stream: DataFrame, results: str, checkpoint: str, lateness: str = "62 days", available_now: bool = True
 ) -> StreamingQuery:
-    """Monthly loan totals with a lateness bound on the grant date.
-
-    The event time is the first day of the grant month.  Once the newest
-    month seen is more than ``lateness`` ahead of a month, that month's state
-    is finalised and dropped, and rows for it that still arrive are discarded
-    as too late; rows without a grant date carry no event time and are left
-    out.  Each batch's updated months are merged into the results folder.
+    """Monthly loan totals with a lateness bound on the grant date; rows arriving too late are dropped.
+
+    The event time is the first day of the grant month.  When the newest
+    month seen is more than ``lateness`` ahead of a month, that month is
+    final: its state is retired and rows for it that still arrive are
+    dropped.  Spark's built-in streaming aggregation may still count such
+    rows, so the per-month totals are kept by a small stateful function
+    (one state row per open month).  Rows without a grant date carry no event
+    time and are left out.  Each batch's updated months are merged into the
+    results folder, replacing those months' earlier totals.
     """
-    months = stream.select(
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    months = stream.where(F.col("date").isNotNull()).select(
         F.date_trunc("month", F.col("date").cast("timestamp")).alias("month_start"), "amount"
     ).withWatermark("month_start", lateness)
-    totals = months.groupBy("month_start").agg(F.count(F.lit(1)).alias("loan_count"), F.sum("amount").alias("loan_sum"))
+    totals = months.groupBy("month_start").applyInPandasWithState(
+        _fold_month, MONTH_TOTALS, MONTH_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
