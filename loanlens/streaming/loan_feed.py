@@ -21,6 +21,7 @@ from loanlens.schema import LOAN
 from loanlens.session import folder_exists
 from loanlens.sources.report_table import materialise
 from loanlens.sources.tables import BankTables
+from loanlens.streaming import month_state
 
 
 def read_feed(spark: SparkSession, landing: str, schema=LOAN, files_per_batch: int | None = None) -> DataFrame:
@@ -31,6 +32,13 @@ def read_feed(spark: SparkSession, landing: str, schema=LOAN, files_per_batch: i
     return reader.parquet(landing)
 
 
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value, so executors need no install of this package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -163,39 +171,6 @@ def start_card_expirations(
     return _trigger(writer, available_now, None).start()
 
 
-MONTH_STATE = "loan_count LONG, loan_sum LONG, amounts LONG"
-MONTH_TOTALS = "month_start TIMESTAMP, loan_count LONG, loan_sum LONG"
-
-
-def _fold_month(key, batches, state):
-    """Add a month's new rows to its running totals, unless the month is already behind the watermark.
-
-    The state is retired (event-time timeout) once the watermark passes the
-    month; rows for a retired or late month are dropped, never counted.
-    """
-    import pandas as pd
-
-    month_ms = int(pd.Timestamp(key[0]).timestamp() * 1000)
-    if state.hasTimedOut:
-        state.remove()
-        return
-    count, total, amounts = state.get if state.exists else (0, 0, 0)
-    late = month_ms < state.getCurrentWatermarkMs()
-    for pdf in batches:
-        if late:
-            continue
-        count += len(pdf)
-        amounts += int(pdf["amount"].notna().sum())
-        total += int(pdf["amount"].sum())
-    if late:
-        return
-    state.update((count, total, amounts))
-    state.setTimeoutTimestamp(month_ms + 1)
-    yield pd.DataFrame(
-        {"month_start": [key[0]], "loan_count": [count], "loan_sum": [total if amounts else None]}
-    )
-
-
 def start_monthly_totals_with_lateness(
     stream: DataFrame, results: str, checkpoint: str, lateness: str = "62 days", available_now: bool = True
 ) -> StreamingQuery:
@@ -212,11 +187,16 @@ def start_monthly_totals_with_lateness(
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    ship_by_value(month_state)
     months = stream.where(F.col("date").isNotNull()).select(
         F.date_trunc("month", F.col("date").cast("timestamp")).alias("month_start"), "amount"
     ).withWatermark("month_start", lateness)
     totals = months.groupBy("month_start").applyInPandasWithState(
-        _fold_month, MONTH_TOTALS, MONTH_STATE, "update", GroupStateTimeout.EventTimeTimeout
+        month_state.fold_month,
+        month_state.MONTH_TOTALS,
+        month_state.MONTH_STATE,
+        "update",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:

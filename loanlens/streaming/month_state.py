@@ -1,0 +1,37 @@
+"""Per-month running totals kept as streaming state, with strict dropping of late rows.
+
+This module runs inside Python workers (``applyInPandasWithState``); it
+imports nothing from the rest of the package.
+"""
+
+MONTH_STATE = "loan_count LONG, loan_sum LONG, amounts LONG"
+MONTH_TOTALS = "month_start TIMESTAMP, loan_count LONG, loan_sum LONG"
+
+
+def fold_month(key, batches, state):
+    """Add a month's new rows to its running totals, unless the month is already behind the watermark.
+
+    The state is retired (event-time timeout) once the watermark passes the
+    month; rows for a retired or late month are dropped, never counted.
+    """
+    import pandas as pd
+
+    month_ms = int(pd.Timestamp(key[0]).timestamp() * 1000)
+    if state.hasTimedOut:
+        state.remove()
+        return
+    count, total, amounts = state.get if state.exists else (0, 0, 0)
+    late = month_ms < state.getCurrentWatermarkMs()
+    for pdf in batches:
+        if late:
+            continue
+        count += len(pdf)
+        amounts += int(pdf["amount"].notna().sum())
+        total += int(pdf["amount"].sum())
+    if late:
+        return
+    state.update((count, total, amounts))
+    state.setTimeoutTimestamp(month_ms + 1)
+    yield pd.DataFrame(
+        {"month_start": [key[0]], "loan_count": [count], "loan_sum": [total if amounts else None]}
+    )
