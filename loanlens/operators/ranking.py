@@ -41,22 +41,43 @@ def value_bucket(name: str) -> Column:
 
 def rank_descending(df: DataFrame, value: str, rank_name: str) -> DataFrame:
     """Add ``rank_name`` (INT): 1 + number of rows with a strictly greater integral ``value``."""
-    if not isinstance(df.schema[value].dataType, _INTEGRAL):
-        raise TypeError(f"rank_descending needs an integral column, {value} is {df.schema[value].dataType}")
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    hist = hist.withColumn("_bucket", F.coalesce(value_bucket(value), F.lit(-(1 << 62))))
+    return ranks_descending(df, {value: rank_name})
 
-    totals = hist.groupBy("_bucket").agg(F.sum("_rows").alias("_bucket_rows"))
-    higher = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_rows").over(higher), F.lit(0)).alias("_offset"))
 
+def ranks_descending(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
+    """Add one independent descending rank per integral column, ``{value column: rank column}``.
+
+    All ranks share one pass: the histograms of the columns are stacked into
+    one table tagged by column, so their bucket totals, offsets and windows
+    run as single stages partitioned by (column, bucket).
+    """
+    for value in ranks:
+        if not isinstance(df.schema[value].dataType, _INTEGRAL):
+            raise TypeError(f"ranks need integral columns, {value} is {df.schema[value].dataType}")
+    stacked = None
+    for i, value in enumerate(ranks):
+        hist = df.groupBy(F.col(value).cast("long").alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+        hist = hist.withColumn("_c", F.lit(i))
+        stacked = hist if stacked is None else stacked.unionByName(hist)
+    stacked = stacked.withColumn("_bucket", F.coalesce(value_bucket("_v"), F.lit(-(1 << 62))))
+
+    totals = stacked.groupBy("_c", "_bucket").agg(F.sum("_rows").alias("_bucket_rows"))
+    higher = Window.partitionBy("_c").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_c", "_bucket", F.coalesce(F.sum("_bucket_rows").over(higher), F.lit(0)).alias("_offset")
+    )
     within = (
-        Window.partitionBy("_bucket")
-        .orderBy(F.col(value).desc_nulls_last())
+        Window.partitionBy("_c", "_bucket")
+        .orderBy(F.col("_v").desc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranked = hist.join(F.broadcast(offsets), "_bucket").select(
-        F.col(value).alias("_value"),
-        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_rows").over(within), F.lit(0))).cast("int").alias(rank_name),
+    ranked = stacked.join(F.broadcast(offsets), ["_c", "_bucket"]).select(
+        "_c",
+        "_v",
+        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_rows").over(within), F.lit(0))).cast("int").alias("_rank"),
     )
-    return df.join(ranked, df[value].eqNullSafe(ranked["_value"])).drop("_value")
+    out = df
+    for i, (value, rank_name) in enumerate(ranks.items()):
+        one = ranked.where(F.col("_c") == i).select("_v", F.col("_rank").alias(rank_name))
+        out = out.join(one, out[value].cast("long").eqNullSafe(one["_v"])).drop("_v")
+    return out

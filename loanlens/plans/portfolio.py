@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import half_up_sql, mean_from_parts
-from loanlens.operators.ranking import rank_descending
+from loanlens.operators.ranking import ranks_descending
 from loanlens.operators.relations import holders, per_account, repaid
 from loanlens.schema import REPAID_STATUSES
 from loanlens.sources.tables import BankTables
@@ -119,9 +119,8 @@ def account_loan_ranking(t: BankTables, statuses: Sequence[str] = REPAID_STATUSE
     window over the whole table (see :mod:`loanlens.operators.ranking`).
     """
     summary = _account_summary(t, statuses)
-    by_sum = rank_descending(summary, "loan_sum", "rank_by_sum")
-    by_both = rank_descending(by_sum, "loan_count", "rank_by_count")
-    return by_both.select(
+    ranked = ranks_descending(summary, {"loan_sum": "rank_by_sum", "loan_count": "rank_by_count"})
+    return ranked.select(
         "account_id", "loan_count", "loan_sum", "avg_loan", "rank_by_sum", "rank_by_count"
     )
 
