@@ -23,6 +23,7 @@ from loanlens.plans import (
     rates,
     reconcile,
     risk,
+    schedule,
     screening,
     snapshots,
 )
@@ -306,6 +307,11 @@ def repayment_rate_by_vintage(spark: SparkSession, source: str) -> DataFrame:
     return rates.repayment_rate_by_vintage(load_tables(spark, source))
 
 
+def scheduled_repayments_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Instalments due per calendar month from the current loans, and the part owed by loans not repaid."""
+    return schedule.scheduled_repayments_by_month(load_tables(spark, source))
+
+
 def approx_loan_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate loan amount quartiles per grant year."""
     return rates.approx_loan_amount_quantiles(load_tables(spark, source))

@@ -43,7 +43,9 @@ def owner_profile(t: BankTables) -> DataFrame:
 
 def loan_examples(t: BankTables) -> DataFrame:
     """Current loans with a known status, their label and model features."""
-    current = newest_per_loan(t.loan).where(status_in(KNOWN_STATUSES))
+    current = newest_per_loan(t.loan, ["loan_id", "account_id", "date", "amount", "payments", "status"]).where(
+        status_in(KNOWN_STATUSES)
+    )
     accounts = t.account.select("account_id", "frequency")
     examples = current.join(accounts, "account_id", "left").join(owner_profile(t), "account_id", "left")
     valid_payment = F.col("payments").isNotNull() & (F.col("payments") > 0) & (F.col("amount") > 0)

@@ -18,10 +18,15 @@ from loanlens.sources.tables import BankTables
 LOAN_COLUMNS = [f.name for f in LOAN.fields]
 
 
-def newest_per_loan(rows: DataFrame) -> DataFrame:
-    """One row per loan_id: the stored row with the greatest ``loaded_at``, values as stored."""
-    newest = rows.groupBy("loan_id").agg(F.max_by(F.struct(*LOAN_COLUMNS), F.col("loaded_at")).alias("r"))
-    return newest.select(*[F.col(f"r.{c}").alias(c) for c in LOAN_COLUMNS])
+def newest_per_loan(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per loan_id: the stored row with the greatest ``loaded_at``, values as stored.
+
+    ``columns`` (default: every loan column) are the columns kept; naming
+    fewer keeps the others out of the scan and the shuffle.
+    """
+    kept = columns or LOAN_COLUMNS
+    newest = rows.groupBy("loan_id").agg(F.max_by(F.struct(*kept), F.col("loaded_at")).alias("r"))
+    return newest.select(*[F.col(f"r.{c}").alias(c) for c in kept])
 
 
 def write_current_loans(rows: DataFrame, path: str) -> DataFrame:
