@@ -18,9 +18,14 @@ from loanlens.session import checkpoint_root
 
 
 def component_labels(
-    memberships: DataFrame, member: str, group: str, max_rounds: int = 64
+    memberships: DataFrame, member: str, group: str, max_rounds: int | None = None
 ) -> DataFrame:
-    """One row per distinct member: ``member, component`` (the smallest member id in its component)."""
+    """One row per distinct member: ``member, component`` (the smallest member id in its component).
+
+    Labels only ever decrease, so the loop ends after at most as many rounds
+    as the longest path in any component; ``max_rounds`` optionally stops a
+    job earlier with an error instead of a partial answer.
+    """
     spark = memberships.sparkSession
     checkpoint_root(spark)
     edges = memberships.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
@@ -30,7 +35,11 @@ def component_labels(
     links = edges.join(shared_groups, "g").checkpoint(eager=True)
     labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint(eager=True)
 
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        rounds += 1
         group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("pl"))
         stepped = labels.join(proposed, "m", "left").select(
@@ -47,8 +56,6 @@ def component_labels(
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
     everyone = edges.select("m").distinct()
     return everyone.join(labels, "m", "left").select(

@@ -79,6 +79,16 @@ def test_households_follow_long_chains(spark):
     assert got[77] == (77, 1) and got[78] == (78, 1)
 
 
+def test_components_stop_with_an_error_at_an_explicit_round_limit(spark):
+    # A chain of 8 clients needs more than one round to settle.
+    rows = [(i, 1000 + i) for i in range(8)] + [(i + 1, 1000 + i) for i in range(8)]
+    df = spark.createDataFrame(rows, "client_id BIGINT, account_id BIGINT")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        component_labels(df, "client_id", "account_id", max_rounds=1).collect()
+    got = {r["client_id"]: r["component"] for r in component_labels(df, "client_id", "account_id").collect()}
+    assert set(got.values()) == {0} and len(got) == 9
+
+
 def test_components_match_union_find_on_stored_links(spark, data_root):
     disp = pd.read_parquet(os.path.join(data_root, "odd", "disp.parquet"))
     want = _union_find(list(zip(disp.client_id, disp.account_id)))
