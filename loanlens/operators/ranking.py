@@ -47,18 +47,21 @@ def rank_descending(df: DataFrame, value: str, rank_name: str) -> DataFrame:
 def ranks_descending(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
     """Add one independent descending rank per integral column, ``{value column: rank column}``.
 
-    All ranks share one pass: the histograms of the columns are stacked into
-    one table tagged by column, so their bucket totals, offsets and windows
-    run as single stages partitioned by (column, bucket).
+    All ranks share one pass: each input row yields one (column, value) pair
+    per ranked column, so a single scan and a single partially aggregated
+    shuffle build the histograms of every column, tagged by column; their
+    bucket totals, offsets and windows then run as single stages partitioned
+    by (column, bucket).
     """
     for value in ranks:
         if not isinstance(df.schema[value].dataType, _INTEGRAL):
             raise TypeError(f"ranks need integral columns, {value} is {df.schema[value].dataType}")
-    stacked = None
-    for i, value in enumerate(ranks):
-        hist = df.groupBy(F.col(value).cast("long").alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
-        hist = hist.withColumn("_c", F.lit(i))
-        stacked = hist if stacked is None else stacked.unionByName(hist)
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("_c"), F.col(v).cast("long").alias("_v")) for i, v in enumerate(ranks)])
+        ).alias("_p")
+    ).select("_p._c", "_p._v")
+    stacked = pairs.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_rows"))
     stacked = stacked.withColumn("_bucket", F.coalesce(value_bucket("_v"), F.lit(-(1 << 62))))
 
     totals = stacked.groupBy("_c", "_bucket").agg(F.sum("_rows").alias("_bucket_rows"))

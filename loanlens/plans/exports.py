@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.relations import per_account, repaid
 from loanlens.plans import cards, demographics, districts, portfolio, screening
 from loanlens.schema import OWNER, REPAID_STATUSES, TABLE_SCHEMAS
+from loanlens.sources.concurrent_writes import run_all
 from loanlens.sources.csv_export import export_csv, read_csv
 from loanlens.sources.tables import BankTables, read_table, table_path
 
@@ -26,12 +27,17 @@ def load_bank_tables(spark: SparkSession, source: str, target: str) -> DataFrame
     """Check the six raw tables against their schemas and write each as a typed Parquet table.
 
     Every table is checked before anything is written, so a bad file stops
-    the job before any output exists.  Returns one row per table with the
-    number of rows written, counted from the written files in one job.
+    the job before any output exists.  The six writes run as concurrent jobs.
+    Returns one row per table with the number of rows written, counted from
+    the written files in one job.
     """
     frames = {name: read_table(spark, table_path(source, name), name) for name in TABLE_SCHEMAS}
-    for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{name}")
+    run_all(
+        [
+            (lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{name}"))
+            for name, df in frames.items()
+        ]
+    )
     counts = [
         spark.read.schema(TABLE_SCHEMAS[name])
         .parquet(f"{target.rstrip('/')}/{name}")
@@ -75,19 +81,18 @@ def published_reports(t: BankTables) -> dict[str, DataFrame]:
 def report_csv_exports(t: BankTables, folder: str) -> DataFrame:
     """Write each published report to ``<folder>/<report>`` as CSV and count the rows written.
 
-    The counts come from reading the written folders back with each report's
-    schema, all nine in one job.
+    The exports run as concurrent jobs.  The counts come from reading the
+    written folders back with each report's schema, all nine in one job.
     """
     spark = t.loan.sparkSession
-    counts = []
-    for name, report in published_reports(t).items():
-        path = f"{folder.rstrip('/')}/{name}"
-        export_csv(report, path)
-        counts.append(
-            read_csv(spark, path, report.schema)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("report"), "row_count")
-        )
+    reports = {name: (report, f"{folder.rstrip('/')}/{name}") for name, report in published_reports(t).items()}
+    run_all([(lambda report=report, path=path: export_csv(report, path)) for report, path in reports.values()])
+    counts = [
+        read_csv(spark, path, report.schema)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("report"), "row_count")
+        for name, (report, path) in reports.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 
