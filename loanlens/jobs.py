@@ -26,6 +26,7 @@ from loanlens.plans import (
     schedule,
     screening,
     snapshots,
+    uptake,
 )
 from loanlens.session import scratch_path
 from loanlens.sources.tables import load_tables
@@ -312,6 +313,11 @@ def scheduled_repayments_by_month(spark: SparkSession, source: str) -> DataFrame
     return schedule.scheduled_repayments_by_month(load_tables(spark, source))
 
 
+def loan_uptake_by_opening_cohort(spark: SparkSession, source: str) -> DataFrame:
+    """Share of accounts per opening year and frequency that borrow, and the mean months to their first loan."""
+    return uptake.loan_uptake_by_opening_cohort(load_tables(spark, source))
+
+
 def approx_loan_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate loan amount quartiles per grant year."""
     return rates.approx_loan_amount_quantiles(load_tables(spark, source))
