@@ -27,11 +27,16 @@ def bank_integrity_report(t: BankTables) -> DataFrame:
     """Nine counts of broken references, ownership anomalies and repeated rows; zeros included.
 
     Each check is an anti-join or an aggregate; the nine one-row results are
-    unioned into one plan, so the whole report runs as one job.
+    unioned into one plan, so the whole report runs as one job.  Loan rows
+    are counted per account before their anti-join, so a pooled account with
+    a large share of the rows is one row per task in the shuffle.
     """
     owners = t.disp.where(F.col("type") == OWNER).groupBy("account_id").agg(F.count(F.lit(1)).alias("owners"))
+    loan_rows = t.loan.groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
     checks = [
-        _count(t.loan.join(t.account.select("account_id"), "account_id", "left_anti"), "loan_unknown_account"),
+        loan_rows.join(t.account.select("account_id"), "account_id", "left_anti")
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("bad_rows"))
+        .select(F.lit("loan_unknown_account").alias("check_name"), "bad_rows"),
         _count(t.disp.join(t.client.select("client_id"), "client_id", "left_anti"), "disp_unknown_client"),
         _count(t.disp.join(t.account.select("account_id"), "account_id", "left_anti"), "disp_unknown_account"),
         _count(t.card.join(t.disp.select("disp_id"), "disp_id", "left_anti"), "card_unknown_disp"),

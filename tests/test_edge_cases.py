@@ -261,3 +261,18 @@ def test_stage_is_a_snapshot(spark):
     ).unionByName(base).createOrReplaceTempView("loan_source")
     assert rows(spark.table("staged_counts")) == [("A", 1)]
     assert rows(staged) == [("A", 1)]
+
+
+def test_integrity_counts_loan_rows_on_unknown_accounts(spark):
+    from loanlens.plans.quality import bank_integrity_report
+
+    t = tables(
+        spark,
+        accounts=[(10, 5, "MONTHLY", D(1994, 1, 1))],
+        loans=[loan(1, 10, 100), loan(2, 99, 40), loan(2, 99, 40), loan(3, 98, 10)],
+    )
+    got = dict(rows(bank_integrity_report(t)))
+    assert got["loan_unknown_account"] == 3
+    assert got["loan_repeated_rows"] == 1
+    empty = dict(rows(bank_integrity_report(tables(spark, accounts=[(10, 5, "MONTHLY", D(1994, 1, 1))]))))
+    assert empty["loan_unknown_account"] == 0
