@@ -293,6 +293,11 @@ def repayment_rate_by_district(spark: SparkSession, source: str) -> DataFrame:
     return rates.repayment_rate_by_district(load_tables(spark, source))
 
 
+def district_risk_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Not-repaid rate per district beside client, account and loan indicators of that district."""
+    return rates.district_risk_profile(load_tables(spark, source))
+
+
 def repayment_rate_by_group(spark: SparkSession, source: str) -> DataFrame:
     """Share of loans not repaid per owner gender and birth decade."""
     return rates.repayment_rate_by_group(load_tables(spark, source))

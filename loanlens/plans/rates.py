@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numeric import half_up_sql, ratio_half_up
+from loanlens.functions.numeric import half_up_sql, mean_from_parts, ratio_half_up
 from loanlens.operators.relations import holders, status_in
 from loanlens.schema import KNOWN_STATUSES, NOT_REPAID_STATUSES
 from loanlens.sources.tables import BankTables
@@ -61,6 +61,98 @@ GROUP BY ds.district_id, ds.A2
 """
 
 
+def district_risk_profile(t: BankTables) -> DataFrame:
+    """Not-repaid rate per district set beside indicators derived from the bank's own tables.
+
+    The district table carries only names, so the indicators come from the
+    other extracts: clients living in the district, accounts kept at its
+    branch, the share of women among clients of known gender, the clients'
+    mean birth year, and the mean principal of the loans of its residents.
+    Loans follow the owner's home district, as in the per-district rate.
+    Every district appears, with zero counts and NULL means where it has no
+    clients, accounts or loans.  Each side is reduced to one row per district
+    before the joins, so the pooled account and the capital never reach a
+    join as a hot key: the loan side is pre-aggregated per account (map-side
+    partial aggregation) and then per district.
+    """
+    gender = F.upper("gender")
+    residents = t.client.groupBy("district_id").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count_if(gender == "F").alias("_women"),
+        F.count_if(gender.isin("F", "M")).alias("_known_gender"),
+        F.sum(F.year("birth_date").cast("decimal(38,0)")).alias("_birth_year_sum"),
+        F.count("birth_date").alias("_births"),
+    )
+    branches = t.account.groupBy("district_id").agg(F.count(F.lit(1)).alias("accounts"))
+    per_account = _known(t).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(_bad()).alias("not_repaid"),
+        F.sum(F.col("amount").cast("decimal(38,0)")).alias("_amount_sum"),
+        F.count("amount").alias("_amounts"),
+    )
+    borrowers = (
+        per_account.join(holders(t.disp, t.client, owners_only=True, client_cols=["district_id"]), "account_id")
+        .groupBy("district_id")
+        .agg(
+            F.sum("loans").alias("loans"),
+            F.sum("not_repaid").alias("not_repaid"),
+            F.sum("_amount_sum").alias("_amount_sum"),
+            F.sum("_amounts").alias("_amounts"),
+        )
+    )
+    named = t.district.select("district_id", F.col("A2").alias("district_name"), F.col("A3").alias("region"))
+    joined = named.join(residents, "district_id", "left").join(branches, "district_id", "left").join(
+        borrowers, "district_id", "left"
+    )
+
+    def count(name: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+
+    return joined.select(
+        "district_id",
+        "district_name",
+        "region",
+        count("clients"),
+        count("accounts"),
+        ratio_half_up("_women", "_known_gender").alias("female_share"),
+        mean_from_parts(F.col("_birth_year_sum"), F.col("_births"), 2).alias("mean_birth_year"),
+        count("loans"),
+        count("not_repaid"),
+        ratio_half_up("not_repaid", "loans").alias("not_repaid_rate"),
+        mean_from_parts(F.col("_amount_sum"), F.col("_amounts"), 2).alias("mean_loan_amount"),
+    )
+
+
+DISTRICT_RISK_PROFILE_SQL = f"""
+WITH residents AS (
+  SELECT district_id, COUNT(*) AS clients, COUNT(*) FILTER (WHERE upper(gender) = 'F') AS women,
+         COUNT(*) FILTER (WHERE upper(gender) IN ('F', 'M')) AS known_gender,
+         SUM(EXTRACT(YEAR FROM birth_date)) AS birth_year_sum, COUNT(birth_date) AS births
+  FROM bank_client GROUP BY district_id
+), branches AS (
+  SELECT district_id, COUNT(*) AS accounts FROM bank_account GROUP BY district_id
+), borrowers AS (
+  SELECT c.district_id, COUNT(*) AS loans, COUNT(*) FILTER (WHERE l.status IN ('B', 'D')) AS not_repaid,
+         SUM(l.amount) AS amount_sum, COUNT(l.amount) AS amounts
+  FROM loan l JOIN disp d ON l.account_id = d.account_id AND d.type = 'OWNER'
+  JOIN bank_client c ON d.client_id = c.client_id
+  WHERE l.status IN ('A', 'B', 'C', 'D')
+  GROUP BY c.district_id
+)
+SELECT ds.district_id, ds.A2 AS district_name, ds.A3 AS region,
+       CAST(coalesce(r.clients, 0) AS BIGINT) AS clients, CAST(coalesce(b.accounts, 0) AS BIGINT) AS accounts,
+       {half_up_sql("r.women", "r.known_gender", 4, 38)} AS female_share,
+       {half_up_sql("r.birth_year_sum", "r.births", 2, 22)} AS mean_birth_year,
+       CAST(coalesce(l.loans, 0) AS BIGINT) AS loans, CAST(coalesce(l.not_repaid, 0) AS BIGINT) AS not_repaid,
+       {half_up_sql("l.not_repaid", "l.loans", 4, 38)} AS not_repaid_rate,
+       {half_up_sql("l.amount_sum", "l.amounts", 2, 22)} AS mean_loan_amount
+FROM district ds
+LEFT JOIN residents r ON ds.district_id = r.district_id
+LEFT JOIN branches b ON ds.district_id = b.district_id
+LEFT JOIN borrowers l ON ds.district_id = l.district_id
+"""
+
+
 def repayment_rate_by_group(t: BankTables) -> DataFrame:
     """Share of loans not repaid per owner gender and birth decade (1987 gives 1980)."""
     decade = (F.floor(F.year("birth_date") / 10) * 10).cast("int").alias("birth_decade")
