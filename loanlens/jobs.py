@@ -283,6 +283,11 @@ def late_loan_rows(spark: SparkSession, source: str) -> DataFrame:
     return quality.late_loan_rows(load_tables(spark, source))
 
 
+def loan_arrival_lag_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Delay between grant day and arrival of loan rows per load month, with exact percentiles."""
+    return quality.loan_arrival_lag_by_month(load_tables(spark, source))
+
+
 def accounts_without_owner(spark: SparkSession, source: str) -> DataFrame:
     """Accounts with no owner link."""
     return quality.accounts_without_owner(load_tables(spark, source))

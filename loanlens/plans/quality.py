@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.numeric import half_up_sql, mean_from_parts, ratio_half_up
 from loanlens.schema import KNOWN_STATUSES, LOAN, OWNER
 from loanlens.sources.tables import BankTables
 
@@ -115,6 +116,88 @@ FROM loan WHERE date IS NOT NULL AND CAST(loaded_at AS DATE) - date >= 30
 """
 
 
+def loan_arrival_lag_by_month(t: BankTables, late_days: int = 30) -> DataFrame:
+    """How long loan rows take to reach the store, per month of arrival.
+
+    Per load month: stored rows, rows with a grant day, the mean, median,
+    95th percentile and largest delay in calendar days between grant day and
+    arrival, and the rows (and share of dated rows) at least ``late_days``
+    late.  A percentile is the smallest delay that at least that fraction of
+    the month's dated rows do not exceed.
+
+    The percentiles are exact but never sort a month's rows: the plan first
+    counts rows per (month, delay), which map-side partial aggregation turns
+    into one small histogram per task, and then runs a running sum over each
+    month's histogram.  Its size is bounded by the number of distinct delays,
+    so a month that holds a large part of the feed costs no more than any
+    other.
+    """
+    delay = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    hist = t.loan.groupBy(
+        F.trunc(F.to_date("loaded_at"), "month").alias("load_month"), delay.alias("delay_days")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    dated = F.col("delay_days").isNotNull()
+    per_month = hist.groupBy("load_month").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(dated, F.col("n"))), F.lit(0)).alias("dated_rows"),
+        F.sum(F.col("delay_days").cast("decimal(38,0)") * F.col("n")).alias("_delay_sum"),
+        F.max("delay_days").alias("max_delay_days"),
+        F.coalesce(F.sum(F.when(F.col("delay_days") >= late_days, F.col("n"))), F.lit(0)).alias("late_rows"),
+    )
+    month = Window.partitionBy("load_month")
+    running = month.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.where(dated).select(
+        "load_month",
+        "delay_days",
+        F.sum("n").over(running).alias("_covered"),
+        F.sum("n").over(month).alias("_dated"),
+    )
+
+    def percentile(pct: int) -> F.Column:
+        return F.min(F.when(F.col("_covered") * 100 >= F.col("_dated") * pct, F.col("delay_days")))
+
+    quantiles = ranked.groupBy("load_month").agg(
+        percentile(50).alias("median_delay_days"), percentile(95).alias("p95_delay_days")
+    )
+    return per_month.join(quantiles, "load_month", "left").select(
+        "load_month",
+        F.col("rows").cast("long"),
+        F.col("dated_rows").cast("long"),
+        mean_from_parts(F.col("_delay_sum"), F.col("dated_rows"), 2).alias("mean_delay_days"),
+        "median_delay_days",
+        "p95_delay_days",
+        "max_delay_days",
+        F.col("late_rows").cast("long"),
+        ratio_half_up("late_rows", "dated_rows").alias("late_share"),
+    )
+
+
+LOAN_ARRIVAL_LAG_BY_MONTH_SQL = f"""
+WITH h AS (
+  SELECT CAST(date_trunc('month', CAST(loaded_at AS DATE)) AS DATE) AS load_month,
+         CAST(CAST(loaded_at AS DATE) - date AS INTEGER) AS delay_days
+  FROM loan
+), m AS (
+  SELECT load_month, COUNT(*) AS rows, COUNT(delay_days) AS dated_rows, SUM(delay_days) AS delay_sum,
+         MAX(delay_days) AS max_delay_days, COUNT(*) FILTER (WHERE delay_days >= 30) AS late_rows
+  FROM h GROUP BY load_month
+), q AS (
+  SELECT load_month,
+         MIN(delay_days) FILTER (WHERE 100 * rn >= 50 * cnt) AS median_delay_days,
+         MIN(delay_days) FILTER (WHERE 100 * rn >= 95 * cnt) AS p95_delay_days
+  FROM (SELECT load_month, delay_days, ROW_NUMBER() OVER (PARTITION BY load_month ORDER BY delay_days) AS rn,
+               COUNT(*) OVER (PARTITION BY load_month) AS cnt
+        FROM h WHERE delay_days IS NOT NULL)
+  GROUP BY load_month
+)
+SELECT m.load_month, CAST(m.rows AS BIGINT) AS rows, CAST(m.dated_rows AS BIGINT) AS dated_rows,
+       {half_up_sql("m.delay_sum", "m.dated_rows", 2, 22)} AS mean_delay_days,
+       q.median_delay_days, q.p95_delay_days, m.max_delay_days, CAST(m.late_rows AS BIGINT) AS late_rows,
+       {half_up_sql("m.late_rows", "m.dated_rows", 4, 38)} AS late_share
+FROM m LEFT JOIN q ON m.load_month = q.load_month
+"""
+
+
 def accounts_without_owner(t: BankTables) -> DataFrame:
     """Accounts with no link typed exactly OWNER, with their number of links of any type."""
     owned = t.disp.where(F.col("type") == OWNER).select("account_id")
