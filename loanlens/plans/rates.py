@@ -73,21 +73,23 @@ def district_risk_profile(t: BankTables) -> DataFrame:
     clients, accounts or loans.  Each side is reduced to one row per district
     before the joins, so the pooled account and the capital never reach a
     join as a hot key: the loan side is pre-aggregated per account (map-side
-    partial aggregation) and then per district.
+    partial aggregation) and then per district.  Per-account and per-district
+    sums of BIGINT amounts and birth years stay far inside the BIGINT range;
+    only the district totals of amounts widen to DECIMAL.
     """
     gender = F.upper("gender")
     residents = t.client.groupBy("district_id").agg(
         F.count(F.lit(1)).alias("clients"),
         F.count_if(gender == "F").alias("_women"),
         F.count_if(gender.isin("F", "M")).alias("_known_gender"),
-        F.sum(F.year("birth_date").cast("decimal(38,0)")).alias("_birth_year_sum"),
+        F.sum(F.year("birth_date").cast("long")).alias("_birth_year_sum"),
         F.count("birth_date").alias("_births"),
     )
     branches = t.account.groupBy("district_id").agg(F.count(F.lit(1)).alias("accounts"))
     per_account = _known(t).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("loans"),
         F.count_if(_bad()).alias("not_repaid"),
-        F.sum(F.col("amount").cast("decimal(38,0)")).alias("_amount_sum"),
+        F.sum("amount").alias("_amount_sum"),
         F.count("amount").alias("_amounts"),
     )
     borrowers = (
@@ -96,7 +98,7 @@ def district_risk_profile(t: BankTables) -> DataFrame:
         .agg(
             F.sum("loans").alias("loans"),
             F.sum("not_repaid").alias("not_repaid"),
-            F.sum("_amount_sum").alias("_amount_sum"),
+            F.sum(F.col("_amount_sum").cast("decimal(38,0)")).alias("_amount_sum"),
             F.sum("_amounts").alias("_amounts"),
         )
     )
