@@ -17,6 +17,7 @@ from loanlens.plans import (
     districts,
     expiry_tables,
     exports,
+    exposure,
     households,
     portfolio,
     quality,
@@ -360,6 +361,11 @@ def shared_account_households(spark: SparkSession, source: str) -> DataFrame:
     return households.shared_account_households(load_tables(spark, source))
 
 
+def client_credit_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """Principal of running loans per client over every account the client holds."""
+    return exposure.client_credit_exposure(load_tables(spark, source))
+
+
 def repayment_risk_model(spark: SparkSession, source: str) -> DataFrame:
     """Risk scores of held-out loans from a model trained on the others; the model is saved."""
     return risk.repayment_risk_model(load_tables(spark, source), scratch_path(spark, "risk_model"))

@@ -96,3 +96,35 @@ def test_district_profile_keeps_every_district_and_counts_by_hand(spark):
     assert (empty["clients"], empty["accounts"], empty["loans"], empty["not_repaid"]) == (0, 0, 0, 0)
     assert empty["region"] is None
     assert all(empty[c] is None for c in ("female_share", "mean_birth_year", "not_repaid_rate", "mean_loan_amount"))
+
+
+def test_exposure_uses_current_versions_and_counts_an_account_once(spark):
+    from loanlens.plans import exposure
+
+    t1 = datetime.datetime(1998, 1, 1, 8, 0, 0)
+    t2 = datetime.datetime(1999, 1, 1, 8, 0, 0)
+    clients = [(10, "F", D(1960, 1, 1), 1), (11, "M", D(1970, 1, 1), 1), (12, "M", D(1980, 1, 1), 1)]
+    disp = [
+        (1, 10, 100, "OWNER"),
+        (2, 10, 100, "DISPONENT"),  # second link of the same client to the same account
+        (3, 11, 100, "DISPONENT"),
+        (4, 11, 101, "OWNER"),
+        (5, 12, 102, "OWNER"),
+        (6, 99, 100, "OWNER"),  # client missing from the client table
+    ]
+    loans = [
+        loan(1, 100, 1000, "C", payments=100, loaded_at=t1),
+        loan(1, 100, 1000, "A", payments=100, loaded_at=t2),  # repaid since: no longer running
+        loan(2, 100, 4000, "D", payments=250, loaded_at=t1),
+        loan(2, 100, 4000, "D", payments=250, loaded_at=t1),  # stored copy
+        loan(3, 101, None, "C", payments=50, loaded_at=t1),
+        loan(4, 102, 3000, "B", payments=100, loaded_at=t1),
+    ]
+    t = tables(spark, loans=loans, disp=disp, clients=clients)
+    out = {r["client_id"]: r for r in exposure.client_credit_exposure(t).collect()}
+    assert set(out) == {10, 11}
+    a, b = out[10], out[11]
+    assert (a["accounts"], a["running_loans"], a["total_exposure"], a["owned_exposure"]) == (1, 1, 4000, 4000)
+    assert (a["in_debt_exposure"], a["monthly_instalments"]) == (4000, Decimal("250.00"))
+    assert (b["accounts"], b["running_loans"], b["total_exposure"], b["owned_exposure"]) == (2, 2, 4000, 0)
+    assert (b["in_debt_exposure"], b["monthly_instalments"]) == (4000, Decimal("300.00"))
