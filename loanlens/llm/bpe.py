@@ -23,52 +23,47 @@ from loanlens.llm.common import body, map_lists
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of which the encoding is remembered in each Python worker, and their longest length.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 CACHED_CHARS = 40
-_SHIFT = 6
 
 
 class RankQueue:
-    """Positions by rank, lowest rank first and leftmost first within a rank."""
+    """Positions by rank, lowest rank first and leftmost first within a rank.
 
-    def __init__(self, ranks: int) -> None:
+    Two levels of bitmaps: a set bit of ``top`` marks a word with set bits, and
+    a set bit of a word marks a rank with positions.  Python's integers have no
+    fixed width, so words of 256 bits make two levels enough for 65,536 ranks,
+    and more ranks only widen the top.
+    """
+
+    def __init__(self) -> None:
+        self.top = 0
+        self.words: dict[int, int] = {}
         self.buckets: dict[int, list[int]] = {}
-        self.levels: list[dict[int, int]] = [{}]
-        while ranks > 1 << _SHIFT:
-            ranks >>= _SHIFT
-            self.levels.append({})
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.setdefault(rank, [])
-        heappush(bucket, position)
-        if len(bucket) == 1:
-            for level in self.levels:
-                word, bit = rank >> _SHIFT, 1 << (rank & 63)
-                old = level.get(word, 0)
-                level[word] = old | bit
-                if old:
-                    return
-                rank = word
+        if bucket := self.buckets.get(rank):
+            heappush(bucket, position)
+            return
+        self.buckets[rank] = [position]
+        word = rank >> 8
+        self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
+        self.top |= 1 << word
 
     def pop(self) -> tuple[int, int] | None:
         """(rank, position), or None when empty."""
-        rank = 0
-        for level in reversed(self.levels):
-            word = level.get(rank, 0)
-            if not word:
-                return None
-            rank = rank << _SHIFT | (word & -word).bit_length() - 1
+        if not (top := self.top):
+            return None
+        word = (top & -top).bit_length() - 1
+        bits = self.words[word]
+        rank = word << 8 | (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            at = rank
-            for level in self.levels:
-                word = at >> _SHIFT
-                level[word] &= ~(1 << (at & 63))
-                if level[word]:
-                    break
-                at = word
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        self.words[word] = bits = bits & (bits - 1)
+        if not bits:
+            self.top = top & (top - 1)
+        return rank, bucket.pop()
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -76,32 +71,30 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if (whole := ranks.get(piece)) is not None:
         return [whole]
     size = len(piece)
-    after = list(range(1, size + 1))  # start of the next part
-    before = list(range(-1, size - 1))
-    pair = [-1] * size  # current rank of the part at a position with the next one
-    queue = RankQueue(len(ranks))
-
-    def note(at: int) -> None:
-        middle = after[at]
-        rank = ranks.get(piece[at : after[middle]]) if middle < size else None
-        pair[at] = -1 if rank is None else rank
+    rank_of, queue = ranks.get, RankQueue()
+    push, pop = queue.push, queue.pop
+    after = list(range(1, size + 2))  # start of the next part
+    before = list(range(-1, size))
+    pair = [rank_of(piece[at : at + 2]) for at in range(size)]  # rank of the part at a position with the next
+    pair[-1] = None
+    for at, rank in enumerate(pair):
         if rank is not None:
-            queue.push(rank, at)
-
-    for at in range(size - 1):
-        note(at)
-    while (entry := queue.pop()) is not None:
+            push(rank, at)
+    while (entry := pop()) is not None:
         rank, at = entry
         if pair[at] != rank:
             continue
         gone = after[at]
-        pair[gone] = -1
-        after[at] = after[gone]
-        if after[at] < size:
-            before[after[at]] = at
-        note(at)
-        if before[at] >= 0:
-            note(before[at])
+        pair[gone] = None
+        after[at] = right = after[gone]
+        before[right] = at
+        pair[at] = rank = rank_of(piece[at : after[right]]) if right < size else None
+        if rank is not None:
+            push(rank, at)
+        if (left := before[at]) >= 0:
+            pair[left] = rank = rank_of(piece[left:right])
+            if rank is not None:
+                push(rank, left)
     ids, at = [], 0
     while at < size:
         ids.append(ranks[piece[at : after[at]]])

@@ -46,7 +46,7 @@ def test_a_very_long_piece_takes_no_quadratic_time(known):
 
 
 def test_queue_returns_lowest_rank_then_leftmost():
-    queue = bpe.RankQueue(100_000)
+    queue = bpe.RankQueue()
     entries = [(70_000, 3), (5, 9), (5, 2), (64, 1), (70_000, 1), (4096, 7)]
     for entry in entries:
         queue.push(*entry)
