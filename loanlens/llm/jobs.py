@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, exact_dedup, line_dedup, mixing, simhash
+from loanlens.llm import bpe, exact_dedup, language, line_dedup, mixing, quality, simhash, topk
 from loanlens.llm.common import body
 
 #: Characters that one slot of the mix delivers.
@@ -52,3 +52,23 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return mixing.mix(docs, targets, MIX_BLOCK, size=size).select(
         "doc_id", "source", "mix_slot", "mix_start", "on_target"
     )
+
+
+def languages(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: the predicted language, learned from the documents that are not held out."""
+    docs = _table(spark, source, "documents")
+    profiles = language.learn_profiles(docs.where(~language.held_out()))
+    found = language.identify(docs, profiles)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest vectors, by integer inner product, of every fiftieth vector."""
+    return topk.top_k(_table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: how likely it is good, from its text and its site, and whether it stays."""
+    docs = _table(spark, source, "documents")
+    weights = quality.learn(docs, _table(spark, source, "labels"))
+    return quality.classify(docs, weights).select("doc_id", "source", "lang", "quality_score", "is_good")
