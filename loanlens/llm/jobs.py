@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, exact_dedup, language, line_dedup, mixing, quality, simhash, topk
+from loanlens.llm import bpe, exact_dedup, html_extract, language, line_dedup, mixing, pii, quality, simhash, topk
 from loanlens.llm.common import body
 
 #: Characters that one slot of the mix delivers.
@@ -72,3 +72,26 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     docs = _table(spark, source, "documents")
     weights = quality.learn(docs, _table(spark, source, "labels"))
     return quality.classify(docs, weights).select("doc_id", "source", "lang", "quality_score", "is_good")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Per web page: its main text."""
+    found = html_extract.main_text(_table(spark, source, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: spans of personal data; counts and digest are of those found by fixed patterns."""
+    found = pii.personal_data(_table(spark, source, "documents"))
+    fixed = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [
+        F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in pii.KINDS
+    ]
+    return found.select("doc_id", "spans", fixed.alias("fixed")).select(
+        "doc_id", *counts, F.sha2(_listed(F.col("fixed")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+    )

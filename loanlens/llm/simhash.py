@@ -18,7 +18,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import body, map_lists, materialise
@@ -173,3 +173,24 @@ def near_duplicates(
     return prints.join(ids, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, radius: int = RADIUS
+) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the document with the smallest id stays.
+
+    A row without an id stays only if no other row of its group has one; of repeated rows one stays.
+    """
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(body(text)).alias("version"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text).alias("text"))
+    groups = near_duplicates(rows, "key", "text", words, radius)
+    staying = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    repeats = Window.partitionBy("key").orderBy("key")
+    return (
+        rows.drop("text")
+        .join(staying, "key")
+        .withColumn("nth", F.row_number().over(repeats))
+        .where("nth = 1")
+        .select(*(F.col(f"row.`{c}`") for c in docs.columns))
+    )
