@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,10 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def _only(kind: str) -> Callable[[Column], Column]:
+    return lambda span: F.when(span["kind"] == kind, 1)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -89,8 +95,7 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     found = pii.personal_data(_table(spark, source, "documents"))
     fixed = F.filter("spans", lambda s: s["by_pattern"])
     counts = [
-        F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in pii.KINDS
+        F.size(F.array_compact(F.transform("fixed", _only(kind)))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS
     ]
     return found.select("doc_id", "spans", fixed.alias("fixed")).select(
         "doc_id", *counts, F.sha2(_listed(F.col("fixed")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")

@@ -24,7 +24,7 @@ def test_one_of_each_group_stays(spark):
     groups = simhash.near_duplicates(documents(spark)).select("component_id").distinct().collect()
     rows = got.collect()
     # Two different texts share the id 12, so that id stands for two groups.
-    assert sorted(r.doc_id for r in rows) == sorted([12, *(r.component_id for r in groups)])
+    assert sorted(str(r.doc_id) for r in rows) == sorted(["12", *(str(r.component_id) for r in groups)])
     assert {(r.doc_id, r.text) for r in rows} <= set(TEXTS)
 
 
