@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from loanlens.llm.common import body, map_lists
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of which the encoding is remembered in each Python worker, and their longest length.
-CACHED_PIECES = 1_000_000
+#: Pieces in each of two generations whose encoding a Python worker remembers, and their longest length.
+CACHED_PIECES = 350_000
 CACHED_CHARS = 40
 
 
@@ -107,15 +107,17 @@ class Codec(dict):
 
     def __init__(self, rank_file: bytes, pattern: str = PATTERN) -> None:
         super().__init__()
+        self.older: dict[str, bytes] = {}
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
+        ids = self.older.get(piece) or np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
         if len(piece) <= CACHED_CHARS:
             if len(self) >= CACHED_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
