@@ -42,18 +42,6 @@ def card_expirations(t: BankTables, valid_years: int = 3) -> DataFrame:
     return _expiring(t, valid_years, None)
 
 
-_CARD_ROWS_SQL = """
-SELECT cl.client_id, c.card_id, CAST(c.issued + INTERVAL 3 YEAR AS DATE) AS expiration_date,
-       dst.A3 AS client_region, c.issued, d.type AS holder_type
-FROM bank_client cl
-JOIN district dst ON cl.district_id = dst.district_id
-JOIN disp d ON cl.client_id = d.client_id
-JOIN card c ON d.disp_id = c.disp_id
-"""
-
-CARD_EXPIRATIONS_SQL = f"SELECT client_id, card_id, expiration_date, client_region FROM ({_CARD_ROWS_SQL})"
-
-
 def cards_expiring_soon(
     t: BankTables, on: str | datetime.date = "2000-01-01", days: int = 7, valid_years: int = 3
 ) -> DataFrame:
@@ -62,12 +50,6 @@ def cards_expiring_soon(
     return _expiring(t, valid_years, (start, start + datetime.timedelta(days=days)))
 
 
-CARDS_EXPIRING_SOON_SQL = f"""
-SELECT client_id, card_id, expiration_date, client_region FROM ({_CARD_ROWS_SQL})
-WHERE expiration_date BETWEEN DATE '2000-01-01' AND DATE '2000-01-08'
-"""
-
-
 def expiration_report(
     t: BankTables, input_date: str | datetime.date = "2000-05-18", days: int = 7, valid_years: int = 3
 ) -> DataFrame:
@@ -78,18 +60,6 @@ def expiration_report(
     )
 
 
-def expiration_report_sql(input_date: str) -> str:
-    """Reference SQL of :func:`expiration_report` for one date (7 days, 3 years)."""
-    return f"""
-SELECT client_id, card_id, expiration_date, client_region, DATE '{input_date}' AS generated_for_date
-FROM ({_CARD_ROWS_SQL})
-WHERE expiration_date BETWEEN DATE '{input_date}' - INTERVAL 7 DAY AND DATE '{input_date}'
-"""
-
-
-EXPIRATION_REPORT_SQL = expiration_report_sql("2000-05-18")
-
-
 def cards_by_region_year(t: BankTables) -> DataFrame:
     """Card rows per holder region and issue year, with the number of distinct holders."""
     rows = card_holders(t.card, t.disp, t.client, t.district)
@@ -98,13 +68,6 @@ def cards_by_region_year(t: BankTables) -> DataFrame:
     )
 
 
-CARDS_BY_REGION_YEAR_SQL = f"""
-SELECT client_region AS region, CAST(EXTRACT(YEAR FROM issued) AS INTEGER) AS issue_year,
-       CAST(COUNT(*) AS BIGINT) AS cards, CAST(COUNT(DISTINCT client_id) AS BIGINT) AS holders
-FROM ({_CARD_ROWS_SQL}) GROUP BY 1, 2
-"""
-
-
 def card_expiry_volume_by_month(t: BankTables, valid_years: int = 3) -> DataFrame:
     """Cards expiring per month and holder region, to plan renewals (NULL expiry left out)."""
     rows = card_expirations(t, valid_years).where(F.col("expiration_date").isNotNull())
@@ -115,27 +78,12 @@ def card_expiry_volume_by_month(t: BankTables, valid_years: int = 3) -> DataFram
     ).agg(F.count(F.lit(1)).alias("cards"), F.count_distinct("card_id").alias("distinct_cards"))
 
 
-CARD_EXPIRY_VOLUME_BY_MONTH_SQL = f"""
-SELECT CAST(EXTRACT(YEAR FROM expiration_date) AS INTEGER) AS expiry_year,
-       CAST(EXTRACT(MONTH FROM expiration_date) AS INTEGER) AS expiry_month,
-       client_region AS region, CAST(COUNT(*) AS BIGINT) AS cards,
-       CAST(COUNT(DISTINCT card_id) AS BIGINT) AS distinct_cards
-FROM ({_CARD_ROWS_SQL}) WHERE expiration_date IS NOT NULL GROUP BY 1, 2, 3
-"""
-
-
 def card_holder_type_counts(t: BankTables) -> DataFrame:
     """Card rows per holder type and region: how many go to second holders."""
     rows = card_holders(t.card, t.disp, t.client, t.district)
     return rows.groupBy(F.col("holder_type"), F.col("A3").alias("region")).agg(F.count(F.lit(1)).alias("cards"))
 
 
-CARD_HOLDER_TYPE_COUNTS_SQL = f"""
-SELECT holder_type, client_region AS region, CAST(COUNT(*) AS BIGINT) AS cards
-FROM ({_CARD_ROWS_SQL}) GROUP BY 1, 2
-"""
-
-
 def borrowers_without_card(t: BankTables, statuses: Sequence[str] = REPAID_STATUSES) -> DataFrame:
     """Owners with repaid loans who hold no card under any of their links: a card-offer list.
 

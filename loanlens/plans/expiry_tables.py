@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import add_years, as_date, issue_range_for_expiry
 from loanlens.operators.relations import card_holders
-from loanlens.plans.cards import _CARD_ROWS_SQL, expiration_report, expiration_report_sql
+from loanlens.plans.cards import expiration_report
 from loanlens.session import folder_exists
 from loanlens.sources import report_table as rt
 from loanlens.sources.tables import BankTables
@@ -65,19 +65,6 @@ def refresh_calls_with_quarantine(
     return spark.table(name)
 
 
-REFRESH_EXPIRATION_REPORT_SQL = f"""
-WITH r AS ({expiration_report_sql("2000-07-26")})
-SELECT client_id, card_id, expiration_date, client_region AS A3, generated_for_date FROM r
-WHERE NOT EXISTS (SELECT 1 FROM r WHERE client_region IS NULL OR length(client_region) > 15)
-"""
-
-REFRESH_EXPIRATION_REPORT_QUARANTINE_SQL = f"""
-SELECT client_id, card_id, expiration_date, client_region AS A3, generated_for_date
-FROM ({expiration_report_sql("2000-07-26")})
-WHERE client_region IS NOT NULL AND length(client_region) <= 15
-"""
-
-
 def expiration_report_history(
     spark: SparkSession, t: BankTables, location: str, dates=("2000-05-18", "2000-07-26", "2000-05-18")
 ) -> DataFrame:
@@ -89,13 +76,6 @@ def expiration_report_history(
     return spark.table(name)
 
 
-EXPIRATION_REPORT_HISTORY_SQL = f"""
-{expiration_report_sql("2000-05-18")}
-UNION ALL
-{expiration_report_sql("2000-07-26")}
-"""
-
-
 def expiry_report_range(
     t: BankTables, start: datetime.date, end: datetime.date, days: int = 7, valid_years: int = 3
 ) -> DataFrame:
@@ -116,6 +96,23 @@ def expiry_report_range(
     return rows.where(lo <= hi).withColumn("generated_for_date", F.explode(F.sequence(lo, hi)))
 
 
+def _dates(start: datetime.date, end: datetime.date) -> list[datetime.date]:
+    return [start + datetime.timedelta(days=n) for n in range((end - start).days + 1)]
+
+
+def _missing_chunks(start: datetime.date, end: datetime.date, done: set, size: int) -> list[tuple]:
+    """(first, last) of runs of at most ``size`` adjoining dates that are not done."""
+    chunks: list[tuple[datetime.date, datetime.date]] = []
+    for date in _dates(start, end):
+        if date in done:
+            continue
+        if chunks and (date - chunks[-1][1]).days == 1 and (date - chunks[-1][0]).days < size:
+            chunks[-1] = chunks[-1][0], date
+        else:
+            chunks.append((date, date))
+    return chunks
+
+
 def expiration_report_backfill(
     spark: SparkSession,
     t: BankTables,
@@ -124,16 +121,15 @@ def expiration_report_backfill(
     end="2000-12-31",
     days: int = 7,
     valid_years: int = 3,
-    chunk_days: int = 92,
-    max_chunks: int | None = None,
+    chunk_days: int = 366,
 ) -> DataFrame:
     """Write the daily expiry reports of a date range into ``location``, split by report date.
 
-    The range is written in chunks of ``chunk_days`` report dates.  Each chunk
+    Dates already finished are skipped, whatever range or ``chunk_days`` they were written with.
+    The others are written in chunks of up to ``chunk_days`` adjoining dates.  Each chunk
     overwrites exactly its own date folders (dynamic partition overwrite) and
     then records itself in ``<location>/_progress``; a later run skips the
-    recorded chunks.  A run stopped at any point (or limited by
-    ``max_chunks``) and started again therefore ends with every date present
+    recorded chunks.  A run stopped at any point and started again therefore ends with every date present
     once: a chunk interrupted before its record is simply rewritten.  Rows
     are rebalanced by report date before the write, so each date folder gets
     few files and a busy date is split adaptively rather than sent to one task.
@@ -143,27 +139,20 @@ def expiration_report_backfill(
     progress_path = f"{location.rstrip('/')}/_progress"
     done = set()
     if folder_exists(spark, progress_path):
-        done = {r["chunk_start"] for r in spark.read.parquet(progress_path).select("chunk_start").collect()}
-    processed = 0
-    chunk_start = start_d
-    while chunk_start <= end_d:
-        chunk_end = min(chunk_start + datetime.timedelta(days=chunk_days - 1), end_d)
-        if chunk_start not in done:
-            if max_chunks is not None and processed >= max_chunks:
-                break
-            (
-                expiry_report_range(t, chunk_start, chunk_end, days, valid_years)
-                .hint("rebalance", "generated_for_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("generated_for_date")
-                .parquet(data_path)
-            )
-            spark.createDataFrame(
-                [(chunk_start, chunk_end)], "chunk_start date, chunk_end date"
-            ).coalesce(1).write.mode("append").parquet(progress_path)
-            processed += 1
-        chunk_start = chunk_end + datetime.timedelta(days=1)
+        for r in spark.read.parquet(progress_path).distinct().collect():
+            done.update(_dates(r["chunk_start"], r["chunk_end"]))
+    for chunk_start, chunk_end in _missing_chunks(start_d, end_d, done, chunk_days):
+        (
+            expiry_report_range(t, chunk_start, chunk_end, days, valid_years)
+            .hint("rebalance", "generated_for_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("generated_for_date")
+            .parquet(data_path)
+        )
+        spark.createDataFrame(
+            [(chunk_start, chunk_end)], "chunk_start date, chunk_end date"
+        ).coalesce(1).write.mode("append").parquet(progress_path)
     return read_backfill(spark, location)
 
 
@@ -171,11 +160,3 @@ def read_backfill(spark: SparkSession, location: str) -> DataFrame:
     """Read a backfilled report folder back with its declared column types."""
     schema = "client_id BIGINT, card_id BIGINT, expiration_date DATE, client_region STRING, generated_for_date DATE"
     return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/reports")
-
-
-EXPIRATION_REPORT_BACKFILL_SQL = f"""
-SELECT r.client_id, r.card_id, r.expiration_date, r.client_region, CAST(g.d AS DATE) AS generated_for_date
-FROM ({_CARD_ROWS_SQL}) r
-JOIN generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2000-12-31', INTERVAL 1 DAY) AS g(d)
-  ON r.expiration_date BETWEEN CAST(g.d AS DATE) - INTERVAL 7 DAY AND CAST(g.d AS DATE)
-"""

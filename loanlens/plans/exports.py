@@ -60,9 +60,6 @@ def export_csv_roundtrip(t: BankTables, path: str) -> DataFrame:
     return read_csv(report.sparkSession, path, report.schema)
 
 
-EXPORT_CSV_ROUNDTRIP_SQL = portfolio.LOAN_TRENDS_ROLLUP_SQL
-
-
 def published_reports(t: BankTables) -> dict[str, DataFrame]:
     """The nine published reports with default parameters."""
     return {
@@ -96,26 +93,6 @@ def report_csv_exports(t: BankTables, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def report_csv_exports_sql() -> str:
-    sources = {
-        "loan_trends_rollup": portfolio.LOAN_TRENDS_ROLLUP_SQL,
-        "loan_status_counts": portfolio.LOAN_STATUS_COUNTS_SQL,
-        "account_loan_ranking": portfolio.ACCOUNT_LOAN_RANKING_SQL,
-        "gender_age_profile": demographics.GENDER_AGE_PROFILE_SQL,
-        "district_loan_summary": districts.DISTRICT_LOAN_SUMMARY_SQL,
-        "district_loan_share": districts.DISTRICT_LOAN_SHARE_SQL,
-        "client_balances": screening.CLIENT_BALANCES_SQL,
-        "card_expirations": cards.CARD_EXPIRATIONS_SQL,
-        "cards_expiring_soon": cards.CARDS_EXPIRING_SOON_SQL,
-    }
-    return " UNION ALL ".join(
-        f"SELECT '{n}' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})" for n, sql in sources.items()
-    )
-
-
-REPORT_CSV_EXPORTS_SQL = report_csv_exports_sql()
-
-
 def client_portfolio(t: BankTables, statuses=REPAID_STATUSES) -> DataFrame:
     """One wide row per client: home district, owned accounts, repaid loans and cards.
 

@@ -172,13 +172,14 @@ def repayment_factor_importance(t: BankTables, smoothing: float = 0.5) -> DataFr
 def client_segments(t: BankTables, as_of_year: int = 2021) -> DataFrame:
     """One row per client with an offer segment built from age, gender, home region and borrowing.
 
-    Borrowing behaviour is taken over the accounts the client owns:
+    Borrowing behaviour is taken from the current version of each loan on the accounts the client owns:
     ``none`` (no loans), ``good`` (only repaid or running-and-paying loans),
     ``watch`` (a running loan in debt) or ``bad`` (a finished loan not repaid).
     The segment is the combination of the four labels.
     """
     owned = t.disp.where(F.col("type") == OWNER).select("client_id", "account_id").distinct()
-    loans = t.loan.where(status_in(KNOWN_STATUSES)).groupBy("account_id").agg(
+    current = newest_per_loan(t.loan, ["loan_id", "account_id", "status", "amount"])
+    loans = current.where(status_in(KNOWN_STATUSES)).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("loans"),
         F.count_if(F.col("status") == "B").alias("finished_bad"),
         F.count_if(F.col("status") == "D").alias("running_bad"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.schema import LOAN
-from loanlens.sources.report_table import materialise
 from loanlens.sources.tables import BankTables
 
 LOAN_COLUMNS = [f.name for f in LOAN.fields]
@@ -29,17 +28,43 @@ def newest_per_loan(rows: DataFrame, columns: list[str] | None = None) -> DataFr
     return newest.select(*[F.col(f"r.{c}").alias(c) for c in kept])
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions of the table at ``path``; Spark marks a finished write with a file."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    root = Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    folders = [status.getPath() for status in files.listStatus(root)]
+    complete = [f.getName() for f in folders if files.exists(Path(f, "_SUCCESS"))]
+    return sorted(int(name.removeprefix("version-")) for name in complete if name.startswith("version-"))
+
+
+def read_current_loans(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the current-loan table at ``path``; empty if there is none."""
+    versions = _versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], LOAN)
+    return spark.read.schema(LOAN).parquet(f"{path}/version-{versions[-1]}")
+
+
 def write_current_loans(rows: DataFrame, path: str) -> DataFrame:
-    """Write the newest-per-loan table to ``path`` clustered by loan_id, replacing what was there."""
+    """Write the newest row per loan as the next version of the table at ``path``.
+
+    The version before stays as it is and is read until the new one is
+    complete, so a job that dies while writing loses nothing.  Old versions are left
+    for the owner of the folder to remove.
+    """
     spark = rows.sparkSession
+    version = max(_versions(spark, path), default=0) + 1
     (
         newest_per_loan(rows)
         .repartition("loan_id")
         .sortWithinPartitions("loan_id")
         .write.mode("overwrite")
-        .parquet(path)
+        .parquet(f"{path}/version-{version}")
     )
-    return spark.read.schema(LOAN).parquet(path)
+    return read_current_loans(spark, path)
 
 
 def loan_current_snapshot(t: BankTables, path: str) -> DataFrame:
@@ -57,27 +82,20 @@ def merge_loans(spark: SparkSession, target_path: str, batch: DataFrame) -> Data
     """Upsert a batch of loan rows into the current-loan table at ``target_path``.
 
     A loan not in the target is inserted; a stored loan is replaced only by a
-    row with a greater ``loaded_at``.  The merged table is materialised in the
-    shared checkpoint folder before the target is overwritten (a table cannot
-    be overwritten while it is being read), and merging the same batch again
-    leaves the table unchanged.
+    row with a greater ``loaded_at``, so merging the same batch again changes
+    nothing.  The result becomes the table's next version.
     """
-    current = spark.read.schema(LOAN).parquet(target_path)
-    merged = materialise(newest_per_loan(current.unionByName(batch.select(*LOAN_COLUMNS))))
-    merged.repartition("loan_id").sortWithinPartitions("loan_id").write.mode("overwrite").parquet(target_path)
-    return spark.read.schema(LOAN).parquet(target_path)
+    current = read_current_loans(spark, target_path)
+    return write_current_loans(current.unionByName(batch.select(*LOAN_COLUMNS)), target_path)
 
 
-def loan_status_upsert(t: BankTables, path: str, cutoff: str = "1998-01-01 00:00:00", repeat: bool = True) -> DataFrame:
-    """Snapshot the rows loaded before ``cutoff``, then merge the later rows into it (twice by default)."""
+def loan_status_upsert(t: BankTables, path: str, cutoff: str = "1998-01-01 00:00:00") -> DataFrame:
+    """Snapshot the rows loaded before ``cutoff``, then merge the later rows into it."""
     spark = t.loan.sparkSession
     boundary = F.lit(cutoff).cast("timestamp_ntz")
     write_current_loans(t.loan.where(F.col("loaded_at") < boundary), path)
     later = t.loan.where(F.col("loaded_at") >= boundary)
-    result = merge_loans(spark, path, later)
-    if repeat:
-        result = merge_loans(spark, path, later)
-    return result
+    return merge_loans(spark, path, later)
 
 
 LOAN_STATUS_UPSERT_SQL = LOAN_CURRENT_SNAPSHOT_SQL

@@ -5,8 +5,8 @@ checkpoints) put their files below the folder named by
 ``spark.checkpoint.dir``.  On a cluster that setting must name a shared file
 system (HDFS, S3, ...), so that a lost executor's work can be recomputed and a
 reliable checkpoint survives it.  When it is unset, a local session gets a
-fresh temporary folder; a cluster session falls back to a folder under the
-SQL warehouse, which is shared by construction.
+fresh temporary folder, and a cluster session stops with an error that names
+the setting.
 """
 
 from __future__ import annotations
@@ -50,6 +50,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether executors run inside the driver's process and so share its disk."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only when none is set."""
     sc = spark.sparkContext
@@ -60,11 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="loanlens-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = f"{warehouse.rstrip('/')}/_{SCRATCH_NAME}_checkpoints"
+        if not is_single_machine(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        configured = tempfile.mkdtemp(prefix="loanlens-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

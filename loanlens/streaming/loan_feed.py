@@ -49,24 +49,25 @@ def start_loan_dedup(
     stream: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str = "1 day",
+    lateness: str | None = None,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Deliver each distinct loan row once to the Parquet folder ``output``.
 
-    Rows equal in (loan_id, loaded_at) are copies.  The feed arrives in
-    ``loaded_at`` order, so a watermark of ``lateness`` on ``loaded_at`` lets
-    the de-duplication state forget keys once no copy can still arrive; the
-    state stays bounded however long the feed runs.  Watermarks need a
-    time-zone-aware timestamp, so the event time is ``loaded_at`` cast to one;
-    ``loaded_at`` itself stays in the key.
+    Rows equal in (loan_id, loaded_at) are copies.  By default every key is
+    remembered, so a row is delivered however late its file arrives.  A feed
+    known to be in order may set ``lateness``: keys older than that are then forgotten,
+    which bounds the state, and **rows older than that are dropped**.
     """
-    deduped = (
-        stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_event_time", lateness)
-        .dropDuplicates(["loan_id", "loaded_at", "_event_time"])
-    )
+    if lateness is None:
+        deduped = stream.dropDuplicates(["loan_id", "loaded_at"])
+    else:  # a watermark needs a time-zone-aware timestamp
+        deduped = (
+            stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("_event_time", lateness)
+            .dropDuplicates(["loan_id", "loaded_at", "_event_time"])
+        )
     writer = (
         deduped.select(*LOAN_COLUMNS)
         .writeStream.format("parquet")
@@ -142,11 +143,7 @@ def start_current_status(stream: DataFrame, target: str, checkpoint: str, availa
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = newest_per_loan(batch.select(*LOAN_COLUMNS))
-        if folder_exists(spark, target):
-            merge_loans(spark, target, newest)
-        else:
-            newest.repartition("loan_id").sortWithinPartitions("loan_id").write.mode("overwrite").parquet(target)
+        merge_loans(spark, target, newest_per_loan(batch.select(*LOAN_COLUMNS)))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, None).start()

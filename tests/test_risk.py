@@ -53,6 +53,7 @@ def test_segments_match_a_direct_computation(sf001, data_root):
     disp = pd.read_parquet(f"{src}/disp.parquet")
     loan = pd.read_parquet(f"{src}/loan.parquet")
     owned = disp[disp.type == "OWNER"][["client_id", "account_id"]].drop_duplicates()
+    loan = loan.sort_values("loaded_at").drop_duplicates("loan_id", keep="last")
     known = loan[loan.status.isin(["A", "B", "C", "D"])]
     per_client = owned.merge(known, on="account_id").groupby("client_id").status.agg(list)
 

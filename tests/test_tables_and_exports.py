@@ -63,7 +63,8 @@ def test_backfill_resumes_without_gaps_or_repeats(spark, data_root, tmp_path):
     t = load_tables(spark, os.path.join(data_root, "sf0.01"))
     location = str(tmp_path / "b")
     kwargs = dict(start="2000-01-01", end="2000-03-31", chunk_days=20)
-    partial = expiry_tables.expiration_report_backfill(spark, t, location, max_chunks=2, **kwargs)
+    first = kwargs | {"end": "2000-02-09", "chunk_days": 30}
+    partial = expiry_tables.expiration_report_backfill(spark, t, location, **first)
     assert partial.agg(F.max("generated_for_date")).first()[0] <= D(2000, 2, 9)
     resumed = expiry_tables.expiration_report_backfill(spark, t, location, **kwargs)
     once = expiry_tables.expiration_report_backfill(spark, t, str(tmp_path / "c"), **kwargs)
