@@ -18,6 +18,7 @@ from loanlens.plans import (
     expiry_tables,
     exports,
     exposure,
+    ledger,
     households,
     portfolio,
     quality,
@@ -379,3 +380,13 @@ def repayment_factor_importance(spark: SparkSession, source: str) -> DataFrame:
 def client_segments(spark: SparkSession, source: str) -> DataFrame:
     """Each client's offer segment by age, gender, region and borrowing."""
     return risk.client_segments(load_tables(spark, source))
+
+
+def loan_payment_schedule(spark: SparkSession, source: str) -> DataFrame:
+    """Expected instalments of every current loan per month."""
+    return ledger.loan_payment_schedule(load_tables(spark, source))
+
+
+def account_balance_history(spark: SparkSession, source: str) -> DataFrame:
+    """Month-end balance of every account from its transactions."""
+    return ledger.account_balance_history(spark.read.parquet(f"{source.rstrip('/')}/trans.parquet"))
