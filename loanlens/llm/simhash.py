@@ -11,7 +11,6 @@ it links, not every pair, so a large group of near copies stays linear.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from itertools import accumulate, combinations
 

@@ -1,6 +1,5 @@
 import base64
 import hashlib
-import os
 
 import numpy as np
 import pytest
