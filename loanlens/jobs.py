@@ -18,8 +18,9 @@ from loanlens.plans import (
     expiry_tables,
     exports,
     exposure,
-    ledger,
+    history,
     households,
+    ledger,
     portfolio,
     quality,
     rates,
@@ -30,8 +31,13 @@ from loanlens.plans import (
     snapshots,
     uptake,
 )
+from loanlens.schema import TRANS
 from loanlens.session import scratch_path
-from loanlens.sources.tables import load_tables
+from loanlens.sources.tables import load_tables, read_table, table_path
+
+
+def _transactions(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, table_path(source, "trans"), "trans", TRANS)
 
 
 def loan_trends_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -389,4 +395,24 @@ def loan_payment_schedule(spark: SparkSession, source: str) -> DataFrame:
 
 def account_balance_history(spark: SparkSession, source: str) -> DataFrame:
     """Month-end balance of every account from its transactions."""
-    return ledger.account_balance_history(spark.read.parquet(f"{source.rstrip('/')}/trans.parquet"))
+    return ledger.account_balance_history(_transactions(spark, source))
+
+
+def loan_arrears(spark: SparkSession, source: str) -> DataFrame:
+    """What every loan owed and paid by the end of 1999, and since when instalments are missing."""
+    return ledger.loan_arrears(load_tables(spark, source), _transactions(spark, source))
+
+
+def account_history_at_grant(spark: SparkSession, source: str) -> DataFrame:
+    """Age, balance and earlier loans of the borrowing account on the day of each grant."""
+    return history.account_history_at_grant(load_tables(spark, source), _transactions(spark, source))
+
+
+def loan_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Status of every loan as periods without gaps."""
+    return history.loan_status_history(load_tables(spark, source))
+
+
+def card_renewals(spark: SparkSession, source: str) -> DataFrame:
+    """The next card of every card's holder, and the days between expiry and its issue."""
+    return cards.card_renewals(load_tables(spark, source))

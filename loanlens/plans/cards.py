@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import add_years, as_date, issue_range_for_expiry
@@ -42,6 +42,35 @@ def card_expirations(t: BankTables, valid_years: int = 3) -> DataFrame:
     return _expiring(t, valid_years, None)
 
 
+def card_renewals(t: BankTables, valid_years: int = 3) -> DataFrame:
+    """Per card: the same client's next card, and how many days after this one's expiry it was issued.
+
+    The next card is the first issued on a later day, under any link of the client and
+    of any type; of several on that day the smallest number.  Repeated card rows
+    count once, and cards without issue date or link drop out.  Latest cards
+    come first in the window, so the row before a new day holds the next card of
+    that whole day.
+    """
+    issued = t.card.where("issued is not null").select("card_id", "disp_id", "issued").dropDuplicates(["card_id"])
+    rows = issued.join(t.disp.select("disp_id", "client_id"), "disp_id")
+    latest_first = Window.partitionBy("client_id").orderBy(F.desc("issued"), F.desc("card_id"))
+    above = F.lag(F.struct("card_id", "issued")).over(latest_first)
+    return (
+        rows.withColumn("above", above)
+        .withColumn("next", F.when(F.col("above.issued") > F.col("issued"), F.col("above")))
+        .withColumn("next", F.last("next", ignorenulls=True).over(latest_first))
+        .withColumn("expiration_date", add_years("issued", valid_years))
+        .select(
+            "client_id",
+            "card_id",
+            "expiration_date",
+            F.col("next.card_id").alias("next_card_id"),
+            F.col("next.issued").alias("next_issued"),
+            F.datediff("next.issued", "expiration_date").alias("gap_days"),
+        )
+    )
+
+
 def cards_expiring_soon(
     t: BankTables, on: str | datetime.date = "2000-01-01", days: int = 7, valid_years: int = 3
 ) -> DataFrame:

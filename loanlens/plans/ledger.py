@@ -1,26 +1,34 @@
-"""What each loan owes month by month, and what each account held at every month's end."""
+"""What each loan owes and has paid, and what each account held at every month's end."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.dates import as_date
 from loanlens.plans.rates import term_months
 from loanlens.plans.snapshots import newest_per_loan
 from loanlens.sources.tables import BankTables
 
 
+def _loans_with_term(t: BankTables) -> DataFrame:
+    """Current loans that are paid in instalments, with their number of instalments (rounded half up)."""
+    loans = newest_per_loan(t.loan, ["loan_id", "account_id", "date", "amount", "payments"])
+    return (
+        loans.where("date is not null and amount > 0 and payments > 0")
+        .withColumn("term", term_months())
+        .where("term >= 1")
+    )
+
+
 def loan_payment_schedule(t: BankTables) -> DataFrame:
     """One row per current loan and instalment, the first due in the month after the grant.
 
     The term is the amount over the instalment, rounded half up.  Loans without a
     date, or without a positive amount and instalment, have no rows.
     """
-    loans = newest_per_loan(t.loan, ["loan_id", "account_id", "date", "amount", "payments"])
     return (
-        loans.where("date is not null and amount > 0 and payments > 0")
-        .withColumn("term", term_months())
-        .where("term >= 1")
+        _loans_with_term(t)
         .withColumn("instalment_no", F.explode(F.sequence(F.lit(1), F.col("term"))))
         .select(
             "loan_id",
@@ -32,6 +40,61 @@ def loan_payment_schedule(t: BankTables) -> DataFrame:
     )
 
 
+def loan_arrears(t: BankTables, transactions: DataFrame, as_of="1999-12-31") -> DataFrame:
+    """What every loan with an instalment due by ``as_of`` owed and paid until then.
+
+    Payments are the withdrawals that name the loan; rows repeating a ``trans_id``
+    count once.  They settle the oldest instalments first: ``instalments_behind``
+    counts those not covered in full and ``unpaid_since`` is the month of the
+    first of them.  All instalments of a loan are equal, so both follow by
+    arithmetic and the schedule is never expanded.
+    """
+    last = F.lit(as_date(as_of))
+    paid = (
+        transactions.where(F.col("loan_id").isNotNull() & (F.upper("type") == "WITHDRAWAL"))
+        .where(F.col("amount").isNotNull() & (F.col("date") <= last))
+        .select("trans_id", "loan_id", "amount")
+        .dropDuplicates(["trans_id"])
+        .groupBy("loan_id")
+        .agg(F.sum("amount").cast("decimal(22,2)").alias("paid_sum"))
+    )
+    months = F.months_between(F.trunc(last, "month"), F.trunc("date", "month")).cast("int")
+    covered = F.least(F.expr("paid_sum div payments"), F.col("due")).cast("int")
+    return (
+        _loans_with_term(t)
+        .withColumn("due", F.least("term", months))
+        .where("due >= 1")
+        .join(paid, "loan_id", "left")
+        .withColumn("paid_sum", F.coalesce("paid_sum", F.lit(0).cast("decimal(22,2)")))
+        .withColumn("covered", covered)
+        .select(
+            "loan_id",
+            (F.col("due") * F.col("payments")).cast("decimal(22,2)").alias("due_sum"),
+            "paid_sum",
+            (F.col("due") - F.col("covered")).cast("long").alias("instalments_behind"),
+            F.when(
+                F.col("covered") < F.col("due"), F.add_months(F.trunc("date", "month"), F.col("covered") + 1)
+            ).alias("unpaid_since"),
+        )
+    )
+
+
+def counted_movements(transactions: DataFrame) -> DataFrame:
+    """``account_id, date, moved`` of every credit (above 0) and withdrawal (below 0).
+
+    Rows repeating a ``trans_id`` count once; rows of another type, or without date or
+    amount, do not count.
+    """
+    kind = F.upper("type")
+    moved = F.when(kind == "CREDIT", F.col("amount")).when(kind == "WITHDRAWAL", -F.col("amount"))
+    return (
+        transactions.select("trans_id", "account_id", "date", moved.alias("moved"))
+        .where("date is not null and moved is not null")
+        .dropDuplicates(["trans_id"])
+        .drop("trans_id")
+    )
+
+
 def account_balance_history(transactions: DataFrame) -> DataFrame:
     """Balance of every account at each month's end, months without a transaction included.
 
@@ -41,13 +104,7 @@ def account_balance_history(transactions: DataFrame) -> DataFrame:
     summed per account and month first, so a busy account reaches the running
     sum with one row a month.
     """
-    kind = F.upper("type")
-    moved = F.when(kind == "CREDIT", F.col("amount")).when(kind == "WITHDRAWAL", -F.col("amount"))
-    counted = (
-        transactions.select("trans_id", "account_id", F.trunc("date", "month").alias("month"), moved.alias("moved"))
-        .where("month is not null and moved is not null")
-        .dropDuplicates(["trans_id"])
-    )
+    counted = counted_movements(transactions).withColumn("month", F.trunc("date", "month"))
     months = counted.groupBy("account_id", "month").agg(F.sum("moved").alias("moved"))
     latest = counted.agg(F.max("month").alias("latest"))
     so_far = Window.partitionBy("account_id").orderBy("month")

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw bank tables.
+"""Declared schemas of the raw bank tables.
 
 Ids are 64-bit integers, amounts are whole units, instalments carry two
 decimals, and ``loaded_at`` is a timestamp without time zone.
@@ -64,6 +64,18 @@ CARD = T.StructType(
     ]
 )
 
+# Account transactions; read by the ledger reports only.
+TRANS = T.StructType(
+    [
+        T.StructField("trans_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+        T.StructField("loan_id", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "district": DISTRICT,
     "bank_account": BANK_ACCOUNT,
