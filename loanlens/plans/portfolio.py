@@ -140,13 +140,16 @@ def loan_trends_by_region_rollup(t: BankTables) -> DataFrame:
 
     Every loan row counts (any status), once per owner link of its account.
     Levels: (region, district, year), (region, district), (region) and the
-    grand total; a rolled-up key shows NULL.
+    grand total; a rolled-up key shows NULL.  Accounts are summed per district and
+    year first, so only these sums are multiplied by the levels.
     """
     accounts = per_account(t.loan, [F.year("date").alias("loan_year")])
     owners = holders(t.disp, t.client, owners_only=True, client_cols=["district_id"])
     district = t.district.select("district_id", F.col("A3").alias("region"))
-    joined = accounts.join(owners, "account_id").join(district, "district_id")
-    return joined.rollup("region", "district_id", "loan_year").agg(
+    years = accounts.join(owners, "account_id").groupBy("district_id", "loan_year").agg(
+        F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum")
+    )
+    return years.join(district, "district_id").rollup("region", "district_id", "loan_year").agg(
         F.sum("rows").cast("long").alias("loan_count"),
         F.sum("amount_sum").cast("long").alias("loan_sum"),
     )

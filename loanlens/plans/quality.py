@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import half_up_sql, mean_from_parts, ratio_half_up
 from loanlens.schema import KNOWN_STATUSES, LOAN, OWNER
+from loanlens.sources.concurrent_writes import run_all
 from loanlens.sources.tables import BankTables
 
 
@@ -16,9 +17,9 @@ def _count(df: DataFrame, check: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("bad_rows")).select(F.lit(check).alias("check_name"), "bad_rows")
 
 
-def _repeats(df: DataFrame, check: str) -> DataFrame:
-    """Stored rows minus distinct rows, from per-row-value counts (partial aggregation collapses copies)."""
-    counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+def _repeats(df: DataFrame, keys: list[str], check: str) -> DataFrame:
+    """Stored rows minus distinct rows; rows equal in ``keys`` are copies, so only these are read and moved."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return counts.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("bad_rows")).select(
         F.lit(check).alias("check_name"), "bad_rows"
     )
@@ -49,8 +50,8 @@ def bank_integrity_report(t: BankTables) -> DataFrame:
         ),
         _count(t.account.join(owners, "account_id", "left_anti"), "account_without_owner"),
         _count(owners.where(F.col("owners") > 1), "account_with_several_owners"),
-        _repeats(t.loan, "loan_repeated_rows"),
-        _repeats(t.card, "card_repeated_rows"),
+        _repeats(t.loan, ["loan_id", "loaded_at"], "loan_repeated_rows"),
+        _repeats(t.card, ["card_id"], "card_repeated_rows"),
     ]
     return reduce(DataFrame.unionByName, checks).select("check_name", F.col("bad_rows").cast("long"))
 
@@ -137,37 +138,34 @@ def loan_arrival_lag_by_month(t: BankTables, late_days: int = 30) -> DataFrame:
         F.trunc(F.to_date("loaded_at"), "month").alias("load_month"), delay.alias("delay_days")
     ).agg(F.count(F.lit(1)).alias("n"))
     dated = F.col("delay_days").isNotNull()
-    per_month = hist.groupBy("load_month").agg(
-        F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(dated, F.col("n"))), F.lit(0)).alias("dated_rows"),
-        F.sum(F.col("delay_days").cast("decimal(38,0)") * F.col("n")).alias("_delay_sum"),
-        F.max("delay_days").alias("max_delay_days"),
-        F.coalesce(F.sum(F.when(F.col("delay_days") >= late_days, F.col("n"))), F.lit(0)).alias("late_rows"),
-    )
     month = Window.partitionBy("load_month")
-    running = month.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.where(dated).select(
-        "load_month",
-        "delay_days",
-        F.sum("n").over(running).alias("_covered"),
-        F.sum("n").over(month).alias("_dated"),
+    running = month.orderBy(F.asc_nulls_last("delay_days")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = F.when(F.col("delay_days").isNotNull(), F.col("n")).otherwise(0)
+    ranked = hist.withColumn("dated", dated).select(
+        "*", F.sum("dated").over(running).alias("covered"), F.sum("dated").over(month).alias("all_dated")
     )
 
     def percentile(pct: int) -> F.Column:
-        return F.min(F.when(F.col("_covered") * 100 >= F.col("_dated") * pct, F.col("delay_days")))
+        return F.min(F.when(F.col("covered") * 100 >= F.col("all_dated") * pct, F.col("delay_days")))
 
-    quantiles = ranked.groupBy("load_month").agg(
-        percentile(50).alias("median_delay_days"), percentile(95).alias("p95_delay_days")
+    per_month = ranked.groupBy("load_month").agg(
+        F.sum("n").alias("rows"),
+        F.sum("dated").alias("dated_rows"),
+        F.sum(F.col("delay_days").cast("decimal(38,0)") * F.col("n")).alias("delay_sum"),
+        percentile(50).alias("median_delay_days"),
+        percentile(95).alias("p95_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+        F.sum(F.when(F.col("delay_days") >= late_days, F.col("n")).otherwise(0)).alias("late_rows"),
     )
-    return per_month.join(quantiles, "load_month", "left").select(
+    return per_month.select(
         "load_month",
-        F.col("rows").cast("long"),
-        F.col("dated_rows").cast("long"),
-        mean_from_parts(F.col("_delay_sum"), F.col("dated_rows"), 2).alias("mean_delay_days"),
+        "rows",
+        "dated_rows",
+        mean_from_parts(F.col("delay_sum"), F.col("dated_rows"), 2).alias("mean_delay_days"),
         "median_delay_days",
         "p95_delay_days",
         "max_delay_days",
-        F.col("late_rows").cast("long"),
+        "late_rows",
         ratio_half_up("late_rows", "dated_rows").alias("late_share"),
     )
 
@@ -243,18 +241,17 @@ def classify_loans(t: BankTables) -> DataFrame:
 def loan_quarantine(t: BankTables, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid loan rows (exact repeats removed) to a clean table, invalid ones with a reason to quarantine.
 
-    The classification is checkpointed once, so both writes read the same
-    rows and the loan scan and account join run a single time.  Returns the
-    quarantine table.
+    The invalid rows, a small part, are found and written by one pass.  The
+    clean table is written by another, since its repeats have to be removed by a
+    shuffle of their own; neither stores the whole loan table in between.
+    Returns the quarantine table.
     """
-    from loanlens.sources.report_table import materialise
-
-    classified = materialise(classify_loans(t))
-    classified.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    classified.where(F.col("reason").isNull()).select(*LOAN_COLUMNS).distinct().write.mode("errorifexists").parquet(
-        clean_path
-    )
-    return t.loan.sparkSession.read.parquet(quarantine_path)
+    spark = t.loan.sparkSession
+    classified = classify_loans(t)
+    invalid = classified.where(F.col("reason").isNotNull())
+    valid = classified.where(F.col("reason").isNull()).select(*LOAN_COLUMNS).dropDuplicates(["loan_id", "loaded_at"])
+    run_all([lambda: invalid.write.parquet(quarantine_path), lambda: valid.write.parquet(clean_path)])
+    return spark.read.parquet(quarantine_path)
 
 
 LOAN_QUARANTINE_SQL = """

@@ -8,13 +8,20 @@ row per loan before the shuffle and repeats never cross the network.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.schema import LOAN
 from loanlens.sources.tables import BankTables
+from loanlens.sources.versions import read_version, write_version
 
 LOAN_COLUMNS = [f.name for f in LOAN.fields]
+#: Parts of a current-loan table that are rewritten separately; fixed for the life of a table.
+BUCKETS = 64
+_BUCKET = f"pmod(hash(loan_id), {BUCKETS})"
+_MANIFEST = "bucket int, folder string"
 
 
 def newest_per_loan(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -28,48 +35,51 @@ def newest_per_loan(rows: DataFrame, columns: list[str] | None = None) -> DataFr
     return newest.select(*[F.col(f"r.{c}").alias(c) for c in kept])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete versions of the table at ``path``; Spark marks a finished write with a file."""
-    Path = spark._jvm.org.apache.hadoop.fs.Path
-    root = Path(path)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(root):
-        return []
-    folders = [status.getPath() for status in files.listStatus(root)]
-    complete = [f.getName() for f in folders if files.exists(Path(f, "_SUCCESS"))]
-    return sorted(int(name.removeprefix("version-")) for name in complete if name.startswith("version-"))
+def _manifest(spark: SparkSession, path: str) -> dict[int, str]:
+    """Bucket to the folder below ``path`` that holds its rows, in the newest finished version."""
+    return {r["bucket"]: r["folder"] for r in read_version(spark, path, _MANIFEST).collect()}
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    return spark.read.schema(LOAN).parquet(*(f"{path}/{f}" for f in folders)) if folders else spark.createDataFrame([], LOAN)
 
 
 def read_current_loans(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of the current-loan table at ``path``; empty if there is none."""
-    versions = _versions(spark, path)
-    if not versions:
-        return spark.createDataFrame([], LOAN)
-    return spark.read.schema(LOAN).parquet(f"{path}/version-{versions[-1]}")
+    """The newest finished state of the current-loan table at ``path``; empty if there is none."""
+    return _read_folders(spark, path, sorted(_manifest(spark, path).values()))
 
 
-def write_current_loans(rows: DataFrame, path: str) -> DataFrame:
-    """Write the newest row per loan as the next version of the table at ``path``.
+def merge_loans(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of loan rows into the current-loan table at ``path``.
 
-    The version before stays as it is and is read until the new one is
-    complete, so a job that dies while writing loses nothing.  Old versions are left
-    for the owner of the folder to remove.
+    A loan not in the table is inserted; a stored loan is replaced only by a
+    row with a greater ``loaded_at``, so merging the same batch again changes
+    nothing.  Loans lie in ``BUCKETS`` buckets by their number.  Only buckets
+    that the batch touches are read and written, to new folders; a small list of
+    the folders in force is written last, so a job that dies on the way changes
+    nothing.  Folders no longer in force are left for the owner to remove.
     """
-    spark = rows.sparkSession
-    version = max(_versions(spark, path), default=0) + 1
+    folders = _manifest(spark, path)
+    touched = {r["bucket"] for r in batch.select(F.expr(_BUCKET).alias("bucket")).distinct().collect()}
+    if not touched:
+        return read_current_loans(spark, path)
+    stored = _read_folders(spark, path, [folders[b] for b in sorted(touched & folders.keys())])
+    written = f"rows-{uuid.uuid4().hex[:12]}"
     (
-        newest_per_loan(rows)
-        .repartition("loan_id")
-        .sortWithinPartitions("loan_id")
-        .write.mode("overwrite")
-        .parquet(f"{path}/version-{version}")
+        newest_per_loan(stored.unionByName(batch.select(*LOAN_COLUMNS)))
+        .withColumn("bucket", F.expr(_BUCKET))
+        .hint("rebalance", "bucket")
+        .write.partitionBy("bucket")
+        .parquet(f"{path}/{written}")
     )
+    folders |= {b: f"{written}/bucket={b}" for b in touched}
+    write_version(spark.createDataFrame(sorted(folders.items()), _MANIFEST).coalesce(1), path)
     return read_current_loans(spark, path)
 
 
 def loan_current_snapshot(t: BankTables, path: str) -> DataFrame:
     """Write and return the current state of every loan."""
-    return write_current_loans(t.loan, path)
+    return merge_loans(t.loan.sparkSession, path, t.loan)
 
 
 LOAN_CURRENT_SNAPSHOT_SQL = """
@@ -78,22 +88,11 @@ SELECT loan_id, account_id, date, amount, payments, status, loaded_at FROM (
 """
 
 
-def merge_loans(spark: SparkSession, target_path: str, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of loan rows into the current-loan table at ``target_path``.
-
-    A loan not in the target is inserted; a stored loan is replaced only by a
-    row with a greater ``loaded_at``, so merging the same batch again changes
-    nothing.  The result becomes the table's next version.
-    """
-    current = read_current_loans(spark, target_path)
-    return write_current_loans(current.unionByName(batch.select(*LOAN_COLUMNS)), target_path)
-
-
 def loan_status_upsert(t: BankTables, path: str, cutoff: str = "1998-01-01 00:00:00") -> DataFrame:
     """Snapshot the rows loaded before ``cutoff``, then merge the later rows into it."""
     spark = t.loan.sparkSession
     boundary = F.lit(cutoff).cast("timestamp_ntz")
-    write_current_loans(t.loan.where(F.col("loaded_at") < boundary), path)
+    merge_loans(spark, path, t.loan.where(F.col("loaded_at") < boundary))
     later = t.loan.where(F.col("loaded_at") >= boundary)
     return merge_loans(spark, path, later)
 

@@ -4,9 +4,9 @@ The table is declared with constraints: ``client_id`` and ``card_id`` NOT
 NULL (``card_id`` defaulting to 0), ``A3`` NOT NULL and at most 15
 characters.  Spark's file tables enforce the length and the default but not
 NOT NULL, and an overwrite that fails part way leaves a Parquet table
-empty.  Every refresh therefore materialises the new rows once (a reliable
-checkpoint), checks all constraints on them, and only then overwrites; a
-rejected refresh leaves the previous rows in place.
+empty.  Every refresh therefore writes the new rows to a folder of their own,
+checks all constraints on them, and only then points the table to that folder.
+A refresh that is rejected, or dies on the way, leaves the previous rows in place.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.session import checkpoint_root
+from loanlens.sources.versions import write_version
 
 REPORT_DDL = (
     "client_id BIGINT NOT NULL, card_id BIGINT NOT NULL DEFAULT 0, expiration_date DATE, "
@@ -22,6 +23,8 @@ REPORT_DDL = (
 )
 REPORT_COLUMNS = ["client_id", "card_id", "expiration_date", "A3", "generated_for_date"]
 REGION_LIMIT = 15
+#: Table property that names the folder holding all versions of a report table.
+_FOLDER = "report.folder"
 
 
 class ConstraintViolation(ValueError):
@@ -30,10 +33,28 @@ class ConstraintViolation(ValueError):
 
 def create_report_table(spark: SparkSession, name: str, location: str) -> None:
     """Create the empty report table at ``location`` (a shared file-system folder)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({REPORT_DDL}) USING parquet LOCATION '{location}'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({REPORT_DDL}) USING parquet LOCATION '{location}/empty' "
+        f"TBLPROPERTIES ('{_FOLDER}' = '{location}')"
+    )
+
+
+def _switch(rows: DataFrame, name: str, broken: Column | None = None) -> DataFrame:
+    """Write ``rows`` as the table's next version and point the table to it, unless ``broken`` holds for a row."""
+    spark = rows.sparkSession
+    folder = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_FOLDER}')").first()["value"]
+    version = write_version(rows, folder)
+    if broken is not None:
+        found = spark.read.schema(rows.schema).parquet(version).where(broken.isNotNull())
+        worst = found.agg(F.count(F.lit(1)).alias("n"), F.first(broken).alias("why")).first()
+        if worst["n"]:
+            raise ConstraintViolation(f"{worst['n']} report rows rejected, e.g. {worst['why']}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
-def violation(df: DataFrame) -> Column:
+def violation() -> Column:
     """The first broken constraint of a report row as text, NULL for a valid row."""
     return (
         F.when(F.col("client_id").isNull(), F.lit("client_id is NULL"))
@@ -55,26 +76,14 @@ def replace_report(rows: DataFrame, name: str) -> DataFrame:
     Raises :class:`ConstraintViolation` and leaves the table unchanged when
     any row breaks a constraint.  An empty ``rows`` empties the table.
     """
-    spark = rows.sparkSession
-    snapshot = materialise(rows.select(*REPORT_COLUMNS))
-    broken = snapshot.where(violation(snapshot).isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.first(violation(snapshot), ignorenulls=True).alias("why")
-    ).first()
-    if broken["n"]:
-        raise ConstraintViolation(f"{broken['n']} report rows rejected, e.g. {broken['why']}")
-    snapshot.write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return _switch(rows.select(*REPORT_COLUMNS), name, violation())
 
 
 def replace_report_keeping_valid(rows: DataFrame, name: str, quarantine_path: str) -> DataFrame:
     """Replace table ``name`` by the valid rows; append the rejected rows, with their reason, to a quarantine folder."""
-    spark = rows.sparkSession
-    snapshot = materialise(rows.select(*REPORT_COLUMNS).withColumn("reason", violation(rows)))
+    snapshot = materialise(rows.select(*REPORT_COLUMNS).withColumn("reason", violation()))
     snapshot.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    snapshot.where(F.col("reason").isNull()).select(*REPORT_COLUMNS).write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return _switch(snapshot.where(F.col("reason").isNull()).select(*REPORT_COLUMNS), name)
 
 
 def create_history_table(spark: SparkSession, name: str, location: str) -> None:

@@ -18,10 +18,10 @@ from loanlens.functions.dates import add_years
 from loanlens.operators.relations import card_holders, holders, repaid
 from loanlens.plans.snapshots import LOAN_COLUMNS, merge_loans, newest_per_loan
 from loanlens.schema import LOAN
-from loanlens.session import folder_exists
-from loanlens.sources.report_table import materialise
 from loanlens.sources.tables import BankTables
-from loanlens.streaming import month_state
+from loanlens.sources.versions import newest_version, path_exists, read_version, write_version
+
+LATE_TOTALS = "loan_year INT, loan_month INT, loan_count BIGINT, loan_sum BIGINT, batch BIGINT"
 
 
 def read_feed(spark: SparkSession, landing: str, schema=LOAN, files_per_batch: int | None = None) -> DataFrame:
@@ -32,13 +32,6 @@ def read_feed(spark: SparkSession, landing: str, schema=LOAN, files_per_batch: i
     return reader.parquet(landing)
 
 
-def ship_by_value(module) -> None:
-    """Send a module's functions to Python workers by value, so executors need no install of this package."""
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(module)
-
-
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -79,10 +72,10 @@ def start_loan_dedup(
 
 
 def _replace_results(path: str):
-    """A foreachBatch sink that replaces the result folder with each batch's complete result."""
+    """A foreachBatch sink that makes each batch's complete result the results table's next version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, path)
 
     return write
 
@@ -91,7 +84,7 @@ def start_monthly_totals(stream: DataFrame, results: str, checkpoint: str, avail
     """Running loan count and amount per grant month; late rows included, nothing dropped.
 
     The state holds one row per month, so the complete result is small and
-    each batch rewrites the results folder with it.
+    each batch writes it as the results' next version.
     """
     totals = stream.groupBy(F.year("date").alias("loan_year"), F.month("date").alias("loan_month")).agg(
         F.count(F.lit(1)).alias("loan_count"), F.sum("amount").alias("loan_sum")
@@ -117,19 +110,21 @@ def start_repaid_by_district(
 ) -> StreamingQuery:
     """Repaid loan count and amount per owner's home district, maintained as loans stream in.
 
-    Each micro-batch joins its loan rows to the static owner lookup (Spark
-    broadcasts it when small, shuffles otherwise) and folds them into the
-    per-district state.
+    The state holds one row per account.  Loan rows are summed into it inside
+    each task first, so an account with a large share of the feed is one row
+    when it meets the owners' districts.
     """
-    joined = repaid(stream).select("account_id", "amount").join(owner_districts(t), "account_id")
-    totals = joined.groupBy("district_id", "district_name").agg(
-        F.count(F.lit(1)).alias("loan_count"), F.sum("amount").alias("loan_saldo")
-    )
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_results(results))
+    accounts = repaid(stream).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("saldo")
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.join(owner_districts(t), "account_id").groupBy("district_id", "district_name").agg(
+            F.sum("loans").alias("loan_count"), F.sum("saldo").alias("loan_saldo")
+        )
+        write_version(totals, results)
+
+    writer = accounts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, None).start()
 
 
@@ -173,50 +168,46 @@ def start_monthly_totals_with_lateness(
 ) -> StreamingQuery:
     """Monthly loan totals with a lateness bound on the grant date; rows arriving too late are dropped.
 
-    The event time is the first day of the grant month.  When the newest
-    month seen is more than ``lateness`` ahead of a month, that month is
-    final: its state is retired and rows for it that still arrive are
-    dropped.  Spark's built-in streaming aggregation may still count such
-    rows, so the per-month totals are kept by a small stateful function
-    (one state row per open month).  Rows without a grant date carry no event
-    time and are left out.  Each batch's updated months are merged into the
-    results folder, replacing those months' earlier totals.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_by_value(month_state)
-    months = stream.where(F.col("date").isNotNull()).select(
-        F.date_trunc("month", F.col("date").cast("timestamp")).alias("month_start"), "amount"
-    ).withWatermark("month_start", lateness)
-    totals = months.groupBy("month_start").applyInPandasWithState(
-        month_state.fold_month,
-        month_state.MONTH_TOTALS,
-        month_state.MONTH_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    A row is too late when the newest grant month of the batches before is more
+    than ``lateness`` ahead of its own month.  Spark's built-in watermark may
+    still count such rows, so each batch is summed per month and then added to the small results
+    table, which also notes the batch: one that is replayed after a restart is
+    not added twice.  Rows without a grant date are left out.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.select(
-            F.year("month_start").alias("loan_year"),
-            F.month("month_start").alias("loan_month"),
-            "loan_count",
-            "loan_sum",
+    The results belong to one checkpoint; starting a new one on them is an error.
+    """
+    spark = stream.sparkSession
+    if newest_version(spark, results) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{results} holds the totals of another checkpoint")
+    keys = ["loan_year", "loan_month"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        before = read_version(batch.sparkSession, results, LATE_TOTALS)
+        month = F.make_date("loan_year", "loan_month", F.lit(1))
+        known = before.agg(F.max("batch").alias("batch"), F.max(month).alias("month")).first()
+        if known["batch"] is not None and known["batch"] >= batch_id:
+            return
+        rows = batch.where("date is not null")
+        if known["month"]:
+            oldest = F.lit(known["month"]).cast("timestamp") - F.expr(f"interval {lateness}")
+            rows = rows.where(F.trunc("date", "month").cast("timestamp") >= oldest)
+        sums = rows.groupBy(F.year("date").alias("loan_year"), F.month("date").alias("loan_month")).agg(
+            F.count(F.lit(1)).alias("loan_count"), F.sum("amount").alias("loan_sum")
+        )
+        totals = before.drop("batch").unionByName(sums).groupBy(*keys).agg(
+            F.sum("loan_count").alias("loan_count"), F.sum("loan_sum").alias("loan_sum")
         )
-        schema = "loan_year INT, loan_month INT, loan_count BIGINT, loan_sum BIGINT"
-        if folder_exists(spark, results):
-            current = spark.read.schema(schema).parquet(results)
-        else:
-            current = spark.createDataFrame([], schema)
-        kept = current.join(updated.select("loan_year", "loan_month"), ["loan_year", "loan_month"], "left_anti")
-        merged = materialise(kept.unionByName(updated))
-        merged.write.mode("overwrite").parquet(results)
-
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+        write_version(totals.withColumn("batch", F.lit(batch_id).cast("long")), results)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     return _trigger(writer, available_now, None).start()
 
 
 def read_results(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a results or output folder written by one of the jobs above."""
+    """Read an output folder that one of the jobs above appends to."""
     return spark.read.schema(schema).parquet(path)
+
+
+def read_totals(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read the latest totals that one of the jobs above keeps up to date."""
+    return read_version(spark, path, schema)

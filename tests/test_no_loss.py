@@ -29,7 +29,7 @@ def test_a_file_arriving_out_of_order_loses_no_row(spark, tmp_path):
 
 def test_a_version_left_half_written_is_not_read(spark, tmp_path):
     path = str(tmp_path / "current")
-    snapshots.write_current_loans(spark.createDataFrame([loan(1, 1, 5), loan(2, 1, 6)], LOAN), path)
+    snapshots.merge_loans(spark, path, spark.createDataFrame([loan(1, 1, 5), loan(2, 1, 6)], LOAN))
     (tmp_path / "current" / "version-2").mkdir()
     assert snapshots.read_current_loans(spark, path).count() == 2
     merged = snapshots.merge_loans(spark, path, spark.createDataFrame([loan(3, 1, 7)], LOAN))
@@ -38,6 +38,34 @@ def test_a_version_left_half_written_is_not_read(spark, tmp_path):
     assert sorted(merged.collect()) == sorted(again.collect())
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+    path = str(tmp_path / "current")
+    first = snapshots.merge_loans(spark, path, spark.createDataFrame([loan(n, 1, n) for n in range(200)], LOAN))
+    files = set(first.inputFiles())
+    batch = spark.createDataFrame([loan(7, 1, 99, loaded_at=datetime.datetime(2001, 1, 1))], LOAN)
+    second = snapshots.merge_loans(spark, path, batch)
+    assert len(files - set(second.inputFiles())) == 1 == len(set(second.inputFiles()) - files)
+    assert {r.loan_id: r.amount for r in second.collect()} == {n: n for n in range(200)} | {7: 99}
+
+
+def test_a_replayed_batch_is_not_added_to_the_monthly_totals_again(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / name) for name in ("feed", "out", "ck"))
+    for loan_id in (1, 2):
+        spark.createDataFrame([loan(loan_id, 1, 5)], LOAN).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        feed = loan_feed.read_feed(spark, landing, files_per_batch=1)
+        loan_feed.start_monthly_totals_with_lateness(feed, out, ck).awaitTermination()
+        return [tuple(r) for r in loan_feed.read_totals(spark, out, "loan_year int, loan_month int, loan_count long, loan_sum long").collect()]
+
+    assert run() == [(1995, 1, 2, 10)]
+    for name in ("1", ".1.crc"):  # as if the job had died before it noted the last batch as done
+        (tmp_path / "ck" / "commits" / name).unlink()
+    assert run() == [(1995, 1, 2, 10)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        loan_feed.start_monthly_totals_with_lateness(loan_feed.read_feed(spark, landing), out, str(tmp_path / "new"))
+
+
 def test_csv_keeps_spaces_around_text(spark, tmp_path):
     rows = [(" lead",), ("trail ",), ("  both  ",), (None,), ("a, \"b\"\n c",)]
     path = export_csv(spark.createDataFrame(rows, "region string"), str(tmp_path / "csv"))
