@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.relations import status_in
 from loanlens.plans.rates import term_months
+from loanlens.operators.skew import heavy_keys, spread_left_join
 from loanlens.plans.snapshots import newest_per_loan
 from loanlens.schema import KNOWN_STATUSES, NOT_REPAID_STATUSES, OWNER
 from loanlens.sources.tables import BankTables
@@ -42,12 +43,16 @@ def owner_profile(t: BankTables) -> DataFrame:
 
 
 def loan_examples(t: BankTables) -> DataFrame:
-    """Current loans with a known status, their label and model features."""
+    """Current loans with a known status, their label and model features.
+
+    What is known of an account is put together first, so the loans are joined
+    once, and an account with a large share of them is split over many tasks.
+    """
     current = newest_per_loan(t.loan, ["loan_id", "account_id", "date", "amount", "payments", "status"]).where(
         status_in(KNOWN_STATUSES)
     )
-    accounts = t.account.select("account_id", "frequency")
-    examples = current.join(accounts, "account_id", "left").join(owner_profile(t), "account_id", "left")
+    accounts = t.account.select("account_id", "frequency").join(owner_profile(t), "account_id", "full")
+    examples = spread_left_join(current, accounts, "account_id", "loan_id", heavy_keys(t.loan, "account_id"))
     valid_payment = F.col("payments").isNotNull() & (F.col("payments") > 0) & (F.col("amount") > 0)
     return examples.select(
         "loan_id",
