@@ -359,7 +359,7 @@ def loan_current_snapshot(spark: SparkSession, source: str) -> DataFrame:
 
 
 def loan_status_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """Current loans before 1998 with the later rows merged in (twice)."""
+    """Current loans before 1998 with the later rows merged in."""
     return snapshots.loan_status_upsert(load_tables(spark, source), scratch_path(spark, "current_loans"))
 
 
