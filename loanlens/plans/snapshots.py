@@ -19,7 +19,7 @@ from loanlens.sources.versions import read_version, write_version
 
 LOAN_COLUMNS = [f.name for f in LOAN.fields]
 #: Parts of a current-loan table that are rewritten separately; fixed for the life of a table.
-BUCKETS = 64
+BUCKETS = 32
 _BUCKET = f"pmod(hash(loan_id), {BUCKETS})"
 _MANIFEST = "bucket int, folder string"
 
@@ -49,7 +49,7 @@ def read_current_loans(spark: SparkSession, path: str) -> DataFrame:
     return _read_folders(spark, path, sorted(_manifest(spark, path).values()))
 
 
-def merge_loans(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+def upsert_loans(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Upsert a batch of loan rows into the current-loan table at ``path``.
 
     A loan not in the table is inserted; a stored loan is replaced only by a
@@ -62,7 +62,7 @@ def merge_loans(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     folders = _manifest(spark, path)
     touched = {r["bucket"] for r in batch.select(F.expr(_BUCKET).alias("bucket")).distinct().collect()}
     if not touched:
-        return read_current_loans(spark, path)
+        return
     stored = _read_folders(spark, path, [folders[b] for b in sorted(touched & folders.keys())])
     written = f"rows-{uuid.uuid4().hex[:12]}"
     (
@@ -74,6 +74,11 @@ def merge_loans(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     )
     folders |= {b: f"{written}/bucket={b}" for b in touched}
     write_version(spark.createDataFrame(sorted(folders.items()), _MANIFEST).coalesce(1), path)
+
+
+def merge_loans(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """:func:`upsert_loans`, then the table as it is now."""
+    upsert_loans(spark, path, batch)
     return read_current_loans(spark, path)
 
 

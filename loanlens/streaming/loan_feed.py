@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.functions.dates import add_years
 from loanlens.operators.relations import card_holders, holders, repaid
-from loanlens.plans.snapshots import LOAN_COLUMNS, merge_loans, newest_per_loan
+from loanlens.plans.snapshots import LOAN_COLUMNS, upsert_loans
 from loanlens.schema import LOAN
 from loanlens.sources.tables import BankTables
 from loanlens.sources.versions import newest_version, path_exists, read_version, write_version
@@ -131,14 +131,13 @@ def start_repaid_by_district(
 def start_current_status(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a current-loan table at ``target`` up to date: the newest row per loan wins.
 
-    Each batch is reduced to its newest row per loan and merged; a stored row
+    Each batch is merged into the buckets that it touches; a stored row
     is replaced only by a greater ``loaded_at``, so replaying a batch after a
     restart changes nothing.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_loans(spark, target, newest_per_loan(batch.select(*LOAN_COLUMNS)))
+        upsert_loans(batch.sparkSession, target, batch)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, None).start()
