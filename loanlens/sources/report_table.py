@@ -11,6 +11,8 @@ A refresh that is rejected, or dies on the way, leaves the previous rows in plac
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,14 @@ def create_report_table(spark: SparkSession, name: str, location: str) -> None:
     )
 
 
+def _folder(spark: SparkSession, name: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('{_FOLDER}')").first()["value"]
+
+
 def _switch(rows: DataFrame, name: str, broken: Column | None = None) -> DataFrame:
     """Write ``rows`` as the table's next version and point the table to it, unless ``broken`` holds for a row."""
     spark = rows.sparkSession
-    folder = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_FOLDER}')").first()["value"]
-    version = write_version(rows, folder)
+    version = write_version(rows, _folder(spark, name))
     if broken is not None:
         found = spark.read.schema(rows.schema).parquet(version).where(broken.isNotNull())
         worst = found.agg(F.count(F.lit(1)).alias("n"), F.first(broken).alias("why")).first()
@@ -87,26 +92,25 @@ def replace_report_keeping_valid(rows: DataFrame, name: str, quarantine_path: st
 
 
 def create_history_table(spark: SparkSession, name: str, location: str) -> None:
-    """A report table split by ``generated_for_date``, one folder per report date."""
+    """A report table split by ``generated_for_date``, with a folder of versions for each report date."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (client_id BIGINT, card_id BIGINT, expiration_date DATE, "
         f"client_region STRING, generated_for_date DATE) USING parquet "
-        f"PARTITIONED BY (generated_for_date) LOCATION '{location}'"
+        f"PARTITIONED BY (generated_for_date) LOCATION '{location}/empty' "
+        f"TBLPROPERTIES ('{_FOLDER}' = '{location}')"
     )
 
 
-def replace_report_date(rows: DataFrame, name: str, report_date) -> None:
+def replace_report_date(rows: DataFrame, name: str, report_date: datetime.date) -> None:
     """Replace one report date's rows of a history table; other dates stay.
 
-    A static partition overwrite clears the date even when ``rows`` is empty,
-    so repeating a call leaves the table unchanged.
+    The rows are written to a folder of their own before the table's date points
+    to it, so a call that dies on the way leaves the date's previous rows in place.
     """
     spark = rows.sparkSession
-    view = f"_report_rows_{abs(hash((name, str(report_date))))}"
-    rows.select("client_id", "card_id", "expiration_date", "client_region").createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {name} PARTITION (generated_for_date = DATE'{report_date.isoformat()}') "
-        f"SELECT * FROM {view}"
-    )
-    spark.catalog.dropTempView(view)
+    columns = rows.select("client_id", "card_id", "expiration_date", "client_region")
+    version = write_version(columns, f"{_folder(spark, name)}/{report_date.isoformat()}")
+    partition = f"PARTITION (generated_for_date = DATE'{report_date.isoformat()}')"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{version}'")
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)

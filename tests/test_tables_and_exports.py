@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.plans import expiry_tables, exports, quality, snapshots
 from loanlens.plans.cards import expiration_report
 from loanlens.schema import LOAN
+from loanlens.sources import report_table
 from loanlens.sources.csv_export import export_csv, read_csv
 from loanlens.sources.tables import SchemaMismatch, load_tables, read_table
 
@@ -59,6 +60,26 @@ def test_history_replaces_only_the_called_date(spark, data_root, tmp_path):
     assert sorted(out.collect()) == sorted(want.collect())
 
 
+def test_a_failed_call_keeps_the_rows_of_its_date(spark, tmp_path):
+    first, other = D(2000, 5, 18), D(2000, 7, 26)
+    rows = spark.createDataFrame(
+        [(1, 10, first, " north "), (2, 20, first, None)],
+        "client_id BIGINT, card_id BIGINT, expiration_date DATE, client_region STRING",
+    )
+    report_table.create_history_table(spark, "history_of_calls", str(tmp_path / "h"))
+    for date in (first, other):
+        report_table.replace_report_date(rows, "history_of_calls", date)
+    broken = rows.withColumn("client_region", F.when(F.col("card_id") == 20, F.raise_error(F.lit("lost"))))
+    with pytest.raises(Exception, match="lost"):
+        report_table.replace_report_date(broken, "history_of_calls", first)
+    counts = lambda: {r[0]: r[1] for r in spark.table("history_of_calls").groupBy("generated_for_date").count().collect()}
+    assert counts() == {first: 2, other: 2}
+    report_table.replace_report_date(rows.where("card_id = 10"), "history_of_calls", first)
+    assert counts() == {first: 1, other: 2}
+    report_table.replace_report_date(rows.where("card_id = 0"), "history_of_calls", first)
+    assert counts() == {other: 2}
+
+
 def test_backfill_resumes_without_gaps_or_repeats(spark, data_root, tmp_path):
     t = load_tables(spark, os.path.join(data_root, "sf0.01"))
     location = str(tmp_path / "b")
