@@ -29,12 +29,12 @@ def without_space(text: Column) -> Column:
 
 def _shared_groups(sketch: DataFrame) -> DataFrame:
     """Bitmap rows (bucket, bits) of the groups equal in length and prefix that hold several documents."""
-    lengths = sketch.groupBy("length").count().where("count > 1").select("length")
+    # Counting by prefix first folds copies inside each task, so that a length shared by very many is no hot key.
+    counted = sketch.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n"))
+    lengths = counted.groupBy("length").agg(F.sum("n").alias("n")).where("n > 1").select("length")
     groups = (
-        sketch.join(lengths, "length", "left_semi")
-        .groupBy("length", "prefix")
-        .count()
-        .where("count > 1")
+        counted.join(lengths, "length", "left_semi")
+        .where("n > 1")
         .select(_slot(F.col("length"), F.col("prefix")).alias("slot"))
     )
     return groups.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
