@@ -18,6 +18,8 @@ from loanlens.llm.common import ASCII_SPACE, body, materialise
 PREFIX_CHARS = 256
 #: Bits of the shared-group bitmap as a power of two: 2**26 bits are 8 MB at most.
 BITMAP_POWER = 26
+#: A group is heavy when it holds more than one in this many documents, so fewer than this are heavy.
+HEAVY_GROUPS = 1000
 
 
 def without_space(text: Column) -> Column:
@@ -88,19 +90,24 @@ def exact_duplicates(
         "full-hash",
     )
     best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("negative_id")))
-    groups = (
+    groups = materialise(
         hashed.where("in_group")
         .groupBy("text_sha256")
         .agg(F.count(F.lit(1)).alias("group_size"), best.alias("best"))
         .where("group_size > 1")
-        .select(F.col("text_sha256").alias("group_hash"), "group_size", "best")
+        .select(F.col("text_sha256").alias("group_hash"), "group_size", "best"),
+        "groups",
     )
     # A unique document gets a key of its own, so that such rows do not meet in one task.
     key = F.when(F.col("in_group"), F.col("text_sha256")).otherwise(F.col("doc_id").cast("string"))
+    rows, same = hashed.withColumn("key", key), F.col("key") == F.col("group_hash")
+    # Rows of a heavy group stay where they are; all others meet their group by its hash.
+    heavy = F.broadcast(groups.where(F.col("group_size") > hashed.count() / HEAVY_GROUPS))
+    grouped = rows.join(heavy, same).union(rows.join(heavy, same, "left_anti").join(groups, same, "left"))
     alone = F.col("group_size").isNull()
     keep_id = F.when(alone, F.col("doc_id")).otherwise(-F.col("best.negative_id"))
     stays = F.col("doc_id").eqNullSafe(keep_id) & (F.col("n_chars") == F.col("best.n_chars"))
-    return hashed.join(groups, key == F.col("group_hash"), "left").select(
+    return grouped.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -2,6 +2,9 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
+from loanlens.llm import exact_dedup
 from loanlens.llm.exact_dedup import exact_duplicates
 
 from .rows import LONG_LINE, TEXTS, documents
@@ -18,7 +21,9 @@ def _expected(texts):
         yield doc_id, best[1], len(groups[normal]), kept, hashlib.sha256(normal.encode()).hexdigest()
 
 
-def test_groups_equal_a_plain_grouping(spark):
+@pytest.mark.parametrize("heavy_groups", [1, 5, 1000])  # no group is heavy, some are, all are
+def test_groups_equal_a_plain_grouping(spark, monkeypatch, heavy_groups):
+    monkeypatch.setattr(exact_dedup, "HEAVY_GROUPS", heavy_groups)
     got = exact_duplicates(documents(spark, extra="kept,length,bucket"), digest_all=True)
     assert got.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, _expected(TEXTS)))
