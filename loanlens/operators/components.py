@@ -1,12 +1,11 @@
 """Connected components of a bipartite membership graph (members linked through shared groups).
 
-Labels start as each member's own id and repeatedly take the smallest label
-seen through any shared group (min-label propagation), followed by a pointer
-jump (a member adopts the label of its label's owner), which shortens long
-chains.  Every round is a pair of grouped minimums and joins; the labels are
-checkpointed each round so the lineage, and any recomputation after a lost
-executor, stays one round deep.  Members of groups with a single member never
-enter the loop.
+Labels start as each member's own id.  Every round is a pointer jump (a member
+adopts the label of its label's owner), which shortens long chains, and then a
+step to the smallest label seen through any shared group (min-label
+propagation).  The labels are checkpointed each round so the lineage, and any
+recomputation after a lost executor, stays one round deep.  Members of groups
+with a single member never enter the loop.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.operators.skew import heavy_keys, spread_left_join
 from loanlens.session import checkpoint_root
 
 
@@ -40,20 +40,21 @@ def component_labels(
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         rounds += 1
-        group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
+        # Many members of a large component share a label, so this join splits such labels.
+        owners = labels.where("label < m").select(F.col("m").alias("label"), F.col("label").alias("next"))
+        jumped = spread_left_join(labels, owners, "label", "m", heavy_keys(labels, "label")).select(
+            "m", F.coalesce("next", "label").alias("label")
+        )
+        group_min = links.join(jumped, "m").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("pl"))
-        stepped = labels.join(proposed, "m", "left").select(
+        stepped = jumped.join(proposed, "m", "left").select(
             "m", F.least("label", F.coalesce("pl", "label")).alias("label")
         )
-        jump = stepped.select(F.col("m").alias("label"), F.col("label").alias("jl"))
-        jumped = stepped.join(jump, "label", "left").select(
-            "m", F.least("label", F.coalesce("jl", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "m").where(
+        stepped = stepped.checkpoint(eager=True)
+        changed = stepped.join(labels.withColumnRenamed("label", "old"), "m").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
-        labels = jumped
+        labels = stepped
         if changed == 0:
             break
 
