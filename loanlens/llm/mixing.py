@@ -3,61 +3,65 @@
 Each source is cut into blocks of equal volume.  A source of weight w should
 deliver its k-th block no earlier than k/w and no later than (k+1)/w slots into
 the mix; serving, slot by slot, the released block with the earliest deadline
-keeps every source less than one block from its share.  Weights are rounded to
-whole slots of a fixed cycle, so one small cycle is scheduled and repeated, and
-each document finds its slot by arithmetic instead of a pass over the corpus.
+keeps every source less than one block from its share, however long the mix.
+Only blocks are scheduled one after the other, never documents: each document
+finds its slot by the number of its block.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import materialise
+from loanlens.session import scratch_path
 
-#: Slots of a cycle; weights are exact to this share.
-CYCLE = 1000
 #: Sources with a stream of their own; the rest, and rows without a source, share one.
 MAX_SOURCES = 200
 REST = None
+#: Share of the rest if it has no target.
+REST_SHARE = 0.001
+#: Scheduled blocks that are written at a time.
+PIECE = 1_000_000
 
 
-def cycle_shares(targets: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots per source, at least one each, adding up to ``cycle`` (largest remainders first)."""
-    total = sum(targets.values())
-    exact = {s: w / total * cycle for s, w in targets.items() if w > 0}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    by_need = sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))
-    at = 0
-    while (left := cycle - sum(shares.values())) != 0:
-        source = by_need[at % len(by_need)] if left > 0 else max(shares, key=lambda s: (shares[s] - exact[s], shares[s]))
-        shares[source] += 1 if left > 0 else -1
-        at += 1
-    return shares
-
-
-def cycle_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in one cycle: earliest deadline first among the released blocks."""
-    cycle = sum(shares.values())
-    blocks = sorted(
-        (k * cycle // n, -(-(k + 1) * cycle // n), i, source)
-        for i, (source, n) in enumerate(shares.items())
-        for k in range(n)
-    )
-    slots: dict[str | None, list[int]] = {source: [] for source in shares}
-    ready: list[tuple[int, int, str | None]] = []
-    at = 0
-    for slot in range(cycle):
-        while at < len(blocks) and blocks[at][0] <= slot:
-            heapq.heappush(ready, blocks[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[2]].append(slot)
-    return slots
+def whole_weights(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of ``weights``."""
+    exact = [Fraction(w) for w in weights]
+    scale = max((w.denominator for w in exact), default=1)  # all are powers of two
+    return [int(w * scale) for w in exact]
+
+
+def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """(source, block, slot) of every block, by slot: earliest deadline first among the released blocks.
+
+    ``blocks`` has each source's number of blocks.  The slots of a source that has
+    run out stay empty unless a released block can use them, so the others keep
+    their times.
+    """
+    whole = whole_weights(weights)
+    total = sum(whole)
+    waiting = [(0, source, 0) for source, n in enumerate(blocks) if n]
+    ready: list[tuple[int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // whole[source]), source, block))
+        _, source, block = heapq.heappop(ready)
+        yield source, block, slot
+        slot += 1
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * total // whole[source], source, block + 1))
 
 
 def source_volumes(
@@ -77,12 +81,21 @@ def tempered(volumes: Mapping[str | None, int], exponent: float = 0.5) -> dict[s
     return {source: volume**exponent for source, volume in volumes.items() if volume}
 
 
-def _schedule(docs: DataFrame, shares: Mapping[str | None, int]) -> DataFrame:
-    """(source, stream, share, slots) of the named sources: at most one row per slot of a cycle."""
-    slots = cycle_slots(shares)
-    rows = [{"source": s, "stream": i, "share": shares[s], "slots": slots[s]} for i, s in enumerate(shares)]
-    kind = "array<struct<source:string,stream:int,share:int,slots:array<int>>>"
-    return docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
+def _write_schedule(
+    spark: SparkSession, weights: Sequence[float], volumes: Mapping[int, int], block: int
+) -> tuple[DataFrame, int]:
+    """(stream, nth, slot) of every block, and the slot in which the first stream runs out."""
+    # The block after the full ones is cut short or empty: the stream runs out in its slot.
+    blocks = [volumes[i] // block + 1 if i in volumes else 0 for i in range(len(weights))]
+    kind = pa.schema([("stream", pa.int64()), ("nth", pa.int64()), ("slot", pa.int64())])
+    path = scratch_path(spark, "mix-schedule")
+    served, first_gap = schedule(weights, blocks), None
+    while (piece := list(islice(served, PIECE))) or first_gap is None:
+        if first_gap is None:
+            first_gap = next((slot for stream, nth, slot in piece if nth + 1 == blocks[stream]), None if piece else 0)
+        columns = [pa.array(c, pa.int64()) for c in (zip(*piece) if piece else ([], [], []))]
+        spark.createDataFrame(pa.table(columns, schema=kind)).write.mode("append").parquet(path)
+    return spark.read.schema("stream long, nth long, slot long").parquet(path), first_gap
 
 
 def mix(
@@ -93,7 +106,6 @@ def mix(
     doc_id: str = "doc_id",
     text: str = "text",
     size: Column | None = None,
-    cycle: int = CYCLE,
 ) -> DataFrame:
     """Give every row of ``docs`` its place in the mix; none is dropped or repeated.
 
@@ -105,14 +117,13 @@ def mix(
 
     Inside a source, rows come in the order of a hash.  Rows without a source, and
     those of sources without a target, form one source with the target named
-    None, or one slot a cycle.
+    None, or ``REST_SHARE`` of the others' targets.
     """
+    spark = docs.sparkSession
     added = ("mix_slot", "mix_start", "on_target")
     kept = [c for c in docs.columns if c not in added]
-    known = {s: w for s, w in targets.items() if w > 0 and s is not REST}
-    rest = targets.get(REST) or max(sum(known.values()), 1.0) / cycle
-    shares = cycle_shares(known | {REST: rest}, cycle)
-    named = F.broadcast(_schedule(docs, shares))
+    known = {str(s): w for s, w in targets.items() if w > 0 and s is not REST}
+    streams = pa.table({"name": pa.array(known, pa.string()), "stream": pa.array(range(len(known)), pa.int64())})
 
     # Chunks of about sqrt(n) rows: neither a window over one nor over all of them grows large.
     chunks = math.isqrt(docs.count()) + 1
@@ -120,38 +131,42 @@ def mix(
     rows = (
         docs.select(
             F.struct(*kept).alias("row"),
-            F.coalesce(F.col(source).cast("string"), F.lit("")).alias("name"),
+            F.col(source).cast("string").alias("name"),
             F.coalesce(F.lit(1) if size is None else size, F.lit(0)).cast("long").alias("size"),
             order.alias("order"),
         )
-        .join(named.select(F.col("source").alias("name"), "stream"), "name", "left")
-        .withColumn("stream", F.coalesce("stream", F.lit(len(shares) - 1)))
+        .join(F.broadcast(spark.createDataFrame(streams)), "name", "left")
+        .withColumn("stream", F.coalesce("stream", F.lit(len(known))))
         .withColumn("chunk", F.pmod("order", F.lit(chunks)))
         .drop("name")
     )
     totals = materialise(rows.groupBy("stream", "chunk").agg(F.sum("size").alias("volume")), "chunk-volumes")
+    volumes = {r["stream"]: r["volume"] for r in totals.groupBy("stream").agg(F.sum("volume").alias("volume")).collect()}
+    weights = list(known.values())
+    if targets.get(REST) or len(known) in volumes:
+        weights.append(targets.get(REST) or sum(weights) * REST_SHARE or 1.0)
+    slots, first_gap = _write_schedule(spark, weights, volumes, block)
+
     earlier = Window.partitionBy("stream").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("stream", "chunk", F.coalesce(F.sum("volume").over(earlier), F.lit(0)).alias("offset"))
-
-    slots = list(cycle_slots(shares).values())
-    first_gap = [
-        full // len(slots[r["stream"]]) * cycle + slots[r["stream"]][full % len(slots[r["stream"]])]
-        for r in totals.groupBy("stream").agg(F.sum("volume").alias("volume")).collect()
-        for full in [r["volume"] // block]
-    ]
+    first, last = F.floor(F.col("offset") / block), F.floor((F.col("offset") + F.col("volume")) / block)
+    offsets = (
+        totals.withColumn("offset", F.coalesce(F.sum("volume").over(earlier), F.lit(0)))
+        .select("stream", "chunk", "offset", F.explode(F.sequence(first, last)).alias("nth"))
+        .join(slots, ["stream", "nth"])
+        .groupBy("stream", "chunk", "offset")
+        .agg(F.array_sort(F.collect_list(F.struct("nth", "slot"))).alias("slots"))
+    )
     before = Window.partitionBy("stream", "chunk").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
-    nth = F.floor(F.col("start") / block)
-    slot = F.floor(nth / F.col("share")) * cycle + F.get("slots", (nth % F.col("share")).cast("int"))
+    slot = F.get("slots.slot", (F.floor(F.col("start") / block) - first).cast("int"))
     return (
         rows.withColumn("within", F.sum("size").over(before) - F.col("size"))
-        .join(offsets, ["stream", "chunk"])
+        .join(materialise(offsets, "chunk-slots"), ["stream", "chunk"])
         .withColumn("start", F.col("offset") + F.col("within"))
-        .join(named.select("stream", "share", "slots"), "stream")
         .select(
             *(F.col(f"row.`{c}`") for c in kept),
-            slot.cast("long").alias("mix_slot"),
+            slot.alias("mix_slot"),
             F.col("start").alias("mix_start"),
-            (slot < min(first_gap, default=0)).alias("on_target"),
+            (slot < first_gap).alias("on_target"),
         )
     )
 

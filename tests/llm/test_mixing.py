@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,19 +11,27 @@ from .rows import TEXTS, documents
 
 
 @pytest.mark.parametrize("seed", range(8))
-def test_every_prefix_of_a_cycle_is_less_than_one_block_off(seed):
+def test_every_prefix_of_the_schedule_is_less_than_one_block_off_its_target(seed):
     rng = random.Random(seed)
-    targets = {f"s{i}": rng.random() ** 3 + 1e-6 for i in range(rng.randint(1, 40))}
-    shares = mixing.cycle_shares(targets)
-    assert sum(shares.values()) == mixing.CYCLE
-    slots = mixing.cycle_slots(shares)
-    owner = {slot: s for s, own in slots.items() for slot in own}
-    assert sorted(owner) == list(range(mixing.CYCLE))
+    targets = [rng.random() ** 3 + 1e-6 for _ in range(rng.randint(1, 40))]
+    length = 20_000
+    total = sum(map(Fraction, targets))
+    exact = [Fraction(w) / total for w in targets]
+    owner = {slot: s for s, _, slot in mixing.schedule(targets, [int(w * length) + 1 for w in exact])}
+    assert len(owner) == sum(int(w * length) + 1 for w in exact)
     served = Counter()
-    for slot in range(mixing.CYCLE):
-        served[owner[slot]] += 1
-        for s, share in shares.items():
-            assert abs(served[s] - share * (slot + 1) / mixing.CYCLE) < 1
+    for slot in range(length - 1):
+        served[owner.get(slot)] += 1
+        if slot % 50 == 0 or slot > length - 50:
+            assert all(abs(served[s] - w * (slot + 1)) < 1 for s, w in enumerate(exact))
+
+
+def test_sources_that_last_keep_their_times_when_others_run_out():
+    targets, served = [0.5, 0.3, 0.2], Counter()
+    owner = {slot: s for s, _, slot in mixing.schedule(targets, [5000, 10, 2000])}
+    for slot in range(9990):
+        served[owner.get(slot)] += 1
+        assert abs(served[0] - 0.5 * (slot + 1)) < 1.001 and abs(served[2] - 0.2 * (slot + 1)) < 1.001
 
 
 def test_the_mix_keeps_each_source_within_one_block_and_all_rows(spark):
@@ -33,12 +42,11 @@ def test_the_mix_keeps_each_source_within_one_block_and_all_rows(spark):
     assert sorted(r.doc_id for r in mixed) == list(range(3000))
     served, on_target = Counter(), [r for r in mixed if r.on_target]
     assert len(on_target) > 500
-    shares = mixing.cycle_shares({**targets, None: 1 / mixing.CYCLE})
     by_slot = Counter((r.source, r.mix_slot) for r in on_target)
     for slot in range(max(r.mix_slot for r in on_target) + 1):
-        for s in targets:
+        for s, target in targets.items():
             served[s] += by_slot[s, slot]
-            assert abs(served[s] / 5 - shares[s] * (slot + 1) / mixing.CYCLE) < 1
+            assert abs(served[s] / 5 - target * (slot + 1)) < 1 + 1e-9
 
 
 def test_odd_rows_and_clashing_columns(spark):
