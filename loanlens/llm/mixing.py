@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.common import materialise
 from loanlens.session import scratch_path
 
-#: Sources with a stream of their own; the rest, and rows without a source, share one.
-MAX_SOURCES = 200
+#: Name of the target that rows without a source, and those of sources without a target, share.
 REST = None
 #: Share of the rest if it has no target.
 REST_SHARE = 0.001
@@ -67,13 +66,10 @@ def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[
 def source_volumes(
     docs: DataFrame, source: str = "source", size: Column | None = None
 ) -> dict[str | None, int]:
-    """Volume of the ``MAX_SOURCES`` largest sources, and of all other rows together under None."""
+    """Volume of every source, and of the rows without a source under None."""
     sizes = docs.select(F.col(source).alias("source"), (F.lit(1) if size is None else size).alias("size"))
-    totals = sizes.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("volume"))
-    largest = totals.where("source is not null").orderBy(F.desc("volume"), "source").limit(MAX_SOURCES)
-    volumes: dict[str | None, int] = {r["source"]: r["volume"] for r in largest.collect()}
-    rest = (totals.agg(F.sum("volume")).first()[0] or 0) - sum(volumes.values())
-    return volumes | ({REST: rest} if rest else {})
+    totals = sizes.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("volume")).toArrow()
+    return dict(zip(totals["source"].to_pylist(), totals["volume"].to_pylist()))
 
 
 def tempered(volumes: Mapping[str | None, int], exponent: float = 0.5) -> dict[str | None, float]:

@@ -49,6 +49,19 @@ def test_the_mix_keeps_each_source_within_one_block_and_all_rows(spark):
             assert abs(served[s] / 5 - target * (slot + 1)) < 1 + 1e-9
 
 
+def test_each_of_many_sources_keeps_to_its_own_target(spark):
+    names = [f"s{i}" for i in range(300) for _ in range(1 + i // 20)] + ["large"] * 2000
+    docs = spark.createDataFrame([(i, f"text {i}", s) for i, s in enumerate(names)], "doc_id long, text string, source string")
+    targets = mixing.tempered(mixing.source_volumes(docs))
+    assert targets == {s: n**0.5 for s, n in Counter(names).items()}
+    total, served = sum(targets.values()), Counter()
+    for row in mixing.in_mix_order(mixing.mix(docs, targets, block=1)).collect():
+        due = served[row.source] * total / targets[row.source]
+        assert due - 1 - 1e-6 < row.mix_slot < due + total / targets[row.source] + 1e-6
+        served[row.source] += 1
+    assert served == Counter(names)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, extra="mix_slot,stream,share,slots,chunk")
     size = F.char_length(F.coalesce("text", F.lit("")))
