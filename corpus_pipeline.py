@@ -33,21 +33,33 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return simhash.drop_near_duplicates(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put all documents into an order in which small sources are lifted."""
+def _in_mix(docs: DataFrame) -> DataFrame:
+    """All documents with their place in a mix in which small sources are lifted, in its order."""
     size = F.char_length(body())
     targets = mixing.tempered(mixing.source_volumes(docs, size=size))
-    return mixing.in_mix_order(mixing.mix(docs, targets, MIX_BLOCK, size=size)).select(docs.columns)
+    return mixing.in_mix_order(mixing.mix(docs, targets, MIX_BLOCK, size=size))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put all documents into an order in which small sources are lifted."""
+    return _in_mix(docs).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the digest of the text they decode to."""
+    """Token ids of every document, its place in the mix, and the digest of the text they decode to.
+
+    Files need not be read back in the order they were written in, so the place is
+    worked out again from the documents; order by ``mix_slot`` and ``mix_start`` to read the mix.
+    """
     ranks = bpe.read_ranks()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        "doc_id",
+    placed = _in_mix(docs).select(F.struct("doc_id", "mix_slot", "mix_start").alias("place"), "text")
+    return bpe.decode(bpe.encode(placed, ranks, doc_id="place"), ranks).select(
+        "doc_id.doc_id",
         "ids",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "doc_id.mix_slot",
+        "doc_id.mix_start",
     )
 
 

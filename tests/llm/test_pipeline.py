@@ -2,6 +2,7 @@ import os
 
 import corpus_pipeline
 from loanlens.llm import simhash
+from loanlens.llm.common import materialise
 
 from .rows import TEXTS, documents
 
@@ -19,6 +20,16 @@ def test_stages_keep_the_columns_and_hand_on_their_decisions(spark, data_root):
     assert corpus_pipeline.run(spark, source).count() == counts[-1]
 
 
+def test_tokens_keep_the_mix_over_several_files(spark):
+    texts = [(i, f"{i} " + "word " * (3000 + 10 * i)) for i in range(90)]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, texts), "")
+    order = [r.doc_id for r in mixed.collect()]
+    files = materialise(mixed.repartition(7), "shuffled")
+    assert len(files.inputFiles()) == 7 and [r.doc_id for r in files.collect()] != order
+    tokens = materialise(corpus_pipeline.encode_tokens(spark, files, ""), "tokens")
+    assert [r.doc_id for r in tokens.orderBy("mix_slot", "mix_start").collect()] == order
+
+
 def test_one_of_each_group_stays(spark):
     got = simhash.drop_near_duplicates(documents(spark, extra="key,row,nth"))
     groups = simhash.near_duplicates(documents(spark)).select("component_id").distinct().collect()
