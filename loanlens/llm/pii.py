@@ -36,6 +36,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
 _HINT = re.compile(r"[0-9@]|[\[({]at[\])}]|\bdot\b", re.I)
 _AT = re.compile(r"@|\bat\b", re.I)
+#: Four groups of one to three digits with marks or spaces between them, as in an IP address.
+_BYTES = re.compile(r"[0-9]{1,3}(?:[^0-9A-Za-z]+[0-9]{1,3}){3}")
 
 Span = tuple[str, int, int]
 #: First token, token after the last, and the names of the features.
@@ -89,9 +91,11 @@ def _segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[Segment]:
             last = words[j - 1]
             digits += len(last) if last.isdigit() else 0
             marked |= bool(_AT.fullmatch(last))
-            if not last.isalnum() or not (marked and j - i > 3 or 7 <= digits <= 19):
+            if not last.isalnum():
                 continue
             span = text[tokens[i][0] : tokens[j - 1][1]]
+            if not (marked and j - i > 3 or 7 <= digits <= 19 or 4 <= digits < 7 and _BYTES.fullmatch(span)):
+                continue
             shape = re.sub(r"[A-Za-z]+", lambda m: m[0].lower() if m[0].lower() in ("at", "dot") else "a", span)
             groups = [len(g) for g in re.findall(r"[0-9]+", span)]
             yield i, j, [
@@ -258,7 +262,7 @@ def find_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
     added = []
     for start, end in _windows(text, fixed):
         window = text[start:end]
-        if sum(map(window.count, "0123456789")) >= 7 or _AT.search(window):
+        if sum(map(window.count, "0123456789")) >= 7 or _AT.search(window) or _BYTES.search(window):
             added += model.find(text, start, end)
     spans = [(*s, True) for s in fixed] + [(*s, False) for s in added]
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))

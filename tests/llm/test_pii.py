@@ -42,6 +42,12 @@ def test_spans_found_by_the_model_alone():
     assert [text[a:b] for _, a, b, _ in pii.find_spans(text, model)] == ["(212) 555-0100", "212-555-0101"]
 
 
+@pytest.mark.parametrize("address", ["10[.]0[.]0[.]1", "8[.]8[.]8[.]8", "192[.]168[.]10[.]12"])
+def test_addresses_of_any_length_are_found(address):
+    text = f"the server {address} is down"
+    assert pii.find_spans(text, pii.SpanModel(pii.trained())) == [("ip", 11, 11 + len(address), False)]
+
+
 @pytest.mark.parametrize("text", [
     "published under version 3. of 2007-06-29", 'token = "e248f2835d7c551a9069b34d0e10eaa6c54bc621"',
     "the price rose from 1,250,000.50 to 1,300,000.75", "we met at noon at the market",
