@@ -7,11 +7,33 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, exact_dedup, html_extract, language, line_dedup, mixing, pii, quality, simhash, topk
-from loanlens.llm.common import body
+from loanlens.llm import (
+    bpe,
+    exact_dedup,
+    html_extract,
+    language,
+    line_dedup,
+    mixing,
+    pii,
+    prefix_tree,
+    quality,
+    repeats,
+    simhash,
+    topk,
+    url_filter,
+)
+from loanlens.llm.common import body, materialise
 
 #: Characters that one slot of the mix delivers.
 MIX_BLOCK = 100_000
+#: Hosts and paths that are wanted or not, whatever their words; the longest that fits an address decides.
+URL_RULES = (
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -100,3 +122,49 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     return found.select("doc_id", "spans", fixed.alias("fixed")).select(
         "doc_id", *counts, F.sha2(_listed(F.col("fixed")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the most often repeated of them, and digests of all runs and of the text without them."""
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))))
+    strongest = F.reduce(
+        "runs", F.get("runs", F.lit(0)), lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+    )
+    return repeats.collapse_repeats(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), strongest.alias("top"), listed.alias("runs"), "text"
+    ).select(
+        "doc_id",
+        "n_runs",
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2("runs", 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per distinct opening of the conversations: who shares it, how it goes on, and what storing it once would save.
+
+    ``conversations`` (``conv_id``) adds those that may have no turns at all.
+    """
+    prefixes = materialise(prefix_tree.prefixes(turns, conversations), "conversation-prefixes")
+    tree = prefix_tree.prefix_tree(prefixes).join(prefix_tree.endings_digest(prefixes), "prefix", "left")
+    return tree.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def judged_urls(spark: SparkSession, source: str) -> DataFrame:
+    """Per web page: whether its address is allowed or blocked, by a rule or by its words."""
+    pages = _table(spark, source, "pages")
+    texts = pages.select(F.regexp_replace("html", "<[^>]*>", " ").alias("text"))
+    return url_filter.judge(pages, URL_RULES, *url_filter.word_costs(texts))
