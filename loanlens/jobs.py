@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans import (
+    card_blocks,
     cards,
     demographics,
     districts,
@@ -21,14 +22,18 @@ from loanlens.plans import (
     history,
     households,
     ledger,
+    limits,
     portfolio,
     quality,
     rates,
     reconcile,
     risk,
+    roll_rates,
     schedule,
     screening,
     snapshots,
+    survival,
+    upkeep,
     uptake,
 )
 from loanlens.schema import TRANS
@@ -416,3 +421,28 @@ def loan_status_history(spark: SparkSession, source: str) -> DataFrame:
 def card_renewals(spark: SparkSession, source: str) -> DataFrame:
     """The next card of every card's holder, and the days between expiry and its issue."""
     return cards.card_renewals(load_tables(spark, source))
+
+
+def time_to_default(spark: SparkSession, source: str) -> DataFrame:
+    """How many loans per region and term last how many months before they default."""
+    return survival.time_to_default(load_tables(spark, source), _transactions(spark, source))
+
+
+def loan_roll_rates(spark: SparkSession, source: str) -> DataFrame:
+    """How loans move between statuses from month to month, and where they stand after a year of such months."""
+    return roll_rates.loan_roll_rates(load_tables(spark, source))
+
+
+def debt_while_card_valid(spark: SparkSession, source: str) -> DataFrame:
+    """Periods in which a loan was in debt while its borrower held a valid card."""
+    return card_blocks.debt_while_card_valid(load_tables(spark, source))
+
+
+def lending_limit_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Per term and ceiling on the amount: the bad and good loans it would have refused."""
+    return limits.lending_limit_backtest(load_tables(spark, source))
+
+
+def loan_trends_upkeep(spark: SparkSession, source: str) -> DataFrame:
+    """Loan trends over current loans, kept up to date month by month from 1998 on."""
+    return upkeep.loan_trends_upkeep(load_tables(spark, source), scratch_path(spark, "loan_trends"))

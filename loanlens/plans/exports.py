@@ -13,6 +13,7 @@ from loanlens.schema import OWNER, REPAID_STATUSES, TABLE_SCHEMAS
 from loanlens.sources.concurrent_writes import run_all
 from loanlens.sources.csv_export import export_csv, read_csv
 from loanlens.sources.tables import BankTables, read_table, table_path
+from loanlens.sources.versions import write_version
 
 
 def scan_loan_typed(spark: SparkSession, source: str) -> DataFrame:
@@ -135,9 +136,11 @@ def client_portfolio(t: BankTables, statuses=REPAID_STATUSES) -> DataFrame:
 
 
 def client_portfolio_table(t: BankTables, path: str) -> DataFrame:
-    """Write the client portfolio as a Parquet table at ``path``, replacing any earlier version."""
-    client_portfolio(t).write.mode("overwrite").parquet(path)
-    return t.loan.sparkSession.read.parquet(path)
+    """Write the client portfolio as the next version of the table at ``path`` and read it back.
+
+    Readers see the earlier version until the new one is complete.
+    """
+    return t.loan.sparkSession.read.parquet(write_version(client_portfolio(t), path))
 
 
 CLIENT_PORTFOLIO_TABLE_SQL = """

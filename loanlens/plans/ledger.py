@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from loanlens.plans.snapshots import newest_per_loan
 from loanlens.sources.tables import BankTables
 
 
-def _loans_with_term(t: BankTables) -> DataFrame:
+def loans_with_term(t: BankTables) -> DataFrame:
     """Current loans that are paid in instalments, with their number of instalments (rounded half up)."""
     loans = newest_per_loan(t.loan, ["loan_id", "account_id", "date", "amount", "payments"])
     return (
@@ -21,6 +23,17 @@ def _loans_with_term(t: BankTables) -> DataFrame:
     )
 
 
+def counted_payments(transactions: DataFrame, last: datetime.date) -> DataFrame:
+    """``loan_id, date, amount`` of the withdrawals dated by ``last`` that name a loan; rows repeating a ``trans_id`` count once."""
+    return (
+        transactions.where(F.col("loan_id").isNotNull() & (F.upper("type") == "WITHDRAWAL"))
+        .where(F.col("amount").isNotNull() & (F.col("date") <= F.lit(last)))
+        .select("trans_id", "loan_id", "date", "amount")
+        .dropDuplicates(["trans_id"])
+        .drop("trans_id")
+    )
+
+
 def loan_payment_schedule(t: BankTables) -> DataFrame:
     """One row per current loan and instalment, the first due in the month after the grant.
 
@@ -28,7 +41,7 @@ def loan_payment_schedule(t: BankTables) -> DataFrame:
     date, or without a positive amount and instalment, have no rows.
     """
     return (
-        _loans_with_term(t)
+        loans_with_term(t)
         .withColumn("instalment_no", F.explode(F.sequence(F.lit(1), F.col("term"))))
         .select(
             "loan_id",
@@ -51,17 +64,14 @@ def loan_arrears(t: BankTables, transactions: DataFrame, as_of="1999-12-31") ->
     """
     last = F.lit(as_date(as_of))
     paid = (
-        transactions.where(F.col("loan_id").isNotNull() & (F.upper("type") == "WITHDRAWAL"))
-        .where(F.col("amount").isNotNull() & (F.col("date") <= last))
-        .select("trans_id", "loan_id", "amount")
-        .dropDuplicates(["trans_id"])
+        counted_payments(transactions, as_date(as_of))
         .groupBy("loan_id")
         .agg(F.sum("amount").cast("decimal(22,2)").alias("paid_sum"))
     )
     months = F.months_between(F.trunc(last, "month"), F.trunc("date", "month")).cast("int")
     covered = F.least(F.expr("paid_sum div payments"), F.col("due")).cast("int")
     return (
-        _loans_with_term(t)
+        loans_with_term(t)
         .withColumn("due", F.least("term", months))
         .where("due >= 1")
         .join(paid, "loan_id", "left")

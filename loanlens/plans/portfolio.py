@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import half_up_sql, mean_from_parts
@@ -18,6 +18,15 @@ from loanlens.sources.tables import BankTables
 MEAN4 = half_up_sql("SUM(amount)", "COUNT(amount)")
 
 
+def month_of_grant() -> list[Column]:
+    """Year, quarter and month of ``date``, the keys of the loan trends."""
+    return [
+        F.year("date").alias("loan_year"),
+        F.quarter("date").alias("loan_quarter"),
+        F.month("date").alias("loan_month"),
+    ]
+
+
 def loan_trends_rollup(t: BankTables) -> DataFrame:
     """Count, sum and mean of all loans per grant month, with quarter, year and grand totals.
 
@@ -27,15 +36,16 @@ def loan_trends_rollup(t: BankTables) -> DataFrame:
     (year, quarter, month) key, so the rollup's Expand works on a handful of
     monthly rows per task instead of multiplying every loan row.
     """
-    months = t.loan.groupBy(
-        F.year("date").alias("loan_year"),
-        F.quarter("date").alias("loan_quarter"),
-        F.month("date").alias("loan_month"),
-    ).agg(
+    months = t.loan.groupBy(*month_of_grant()).agg(
         F.count("loan_id").alias("n_loans"),
         F.sum("amount").alias("amount_sum"),
         F.count("amount").alias("amounts"),
     )
+    return rolled_up_months(months)
+
+
+def rolled_up_months(months: DataFrame) -> DataFrame:
+    """The loan trends from one row per grant month: ``n_loans``, ``amount_sum`` and ``amounts`` (non-NULL ones)."""
     rolled = months.rollup("loan_year", "loan_quarter", "loan_month").agg(
         F.sum("n_loans").alias("loan_count"),
         F.sum("amount_sum").alias("loan_sum"),
@@ -153,16 +163,3 @@ def loan_trends_by_region_rollup(t: BankTables) -> DataFrame:
         F.sum("rows").cast("long").alias("loan_count"),
         F.sum("amount_sum").cast("long").alias("loan_sum"),
     )
-
-
-LOAN_TRENDS_BY_REGION_ROLLUP_SQL = """
-SELECT ds.A3 AS region, ds.district_id,
-       CAST(EXTRACT(YEAR FROM l.date) AS INTEGER) AS loan_year,
-       CAST(COUNT(*) AS BIGINT) AS loan_count,
-       CAST(SUM(l.amount) AS BIGINT) AS loan_sum
-FROM loan l
-JOIN disp d ON l.account_id = d.account_id AND d.type = 'OWNER'
-JOIN bank_client c ON d.client_id = c.client_id
-JOIN district ds ON c.district_id = ds.district_id
-GROUP BY ROLLUP (ds.A3, ds.district_id, CAST(EXTRACT(YEAR FROM l.date) AS INTEGER))
-"""

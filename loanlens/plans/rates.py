@@ -50,16 +50,6 @@ def repayment_rate_by_district(t: BankTables) -> DataFrame:
 
 _RATE_SQL = half_up_sql("COUNT(*) FILTER (WHERE l.status IN ('B', 'D'))", "COUNT(*)", 4, 38)
 
-REPAYMENT_RATE_BY_DISTRICT_SQL = f"""
-SELECT ds.district_id, ds.A2 AS district_name, CAST(COUNT(*) AS BIGINT) AS loans,
-       CAST(COUNT(*) FILTER (WHERE l.status IN ('B', 'D')) AS BIGINT) AS not_repaid, {_RATE_SQL} AS not_repaid_rate
-FROM loan l JOIN disp d ON l.account_id = d.account_id AND d.type = 'OWNER'
-JOIN bank_client c ON d.client_id = c.client_id
-JOIN district ds ON c.district_id = ds.district_id
-WHERE l.status IN ('A', 'B', 'C', 'D')
-GROUP BY ds.district_id, ds.A2
-"""
-
 
 def district_risk_profile(t: BankTables) -> DataFrame:
     """Not-repaid rate per district set beside indicators derived from the bank's own tables.
@@ -166,17 +156,6 @@ def repayment_rate_by_group(t: BankTables) -> DataFrame:
     return _rate(per_group).select("gender", "birth_decade", "loans", "not_repaid", "not_repaid_rate")
 
 
-REPAYMENT_RATE_BY_GROUP_SQL = f"""
-SELECT c.gender, CAST(floor(EXTRACT(YEAR FROM c.birth_date) / 10) * 10 AS INTEGER) AS birth_decade,
-       CAST(COUNT(*) AS BIGINT) AS loans,
-       CAST(COUNT(*) FILTER (WHERE l.status IN ('B', 'D')) AS BIGINT) AS not_repaid, {_RATE_SQL} AS not_repaid_rate
-FROM loan l JOIN disp d ON l.account_id = d.account_id AND d.type = 'OWNER'
-JOIN bank_client c ON d.client_id = c.client_id
-WHERE l.status IN ('A', 'B', 'C', 'D')
-GROUP BY 1, 2
-"""
-
-
 def term_months() -> F.Column:
     """Loan term implied by amount and instalment, rounded to the nearest month."""
     return F.round(F.col("amount").cast("decimal(20,0)") / F.col("payments"), 0).cast("int")

@@ -118,19 +118,3 @@ def screen_condition_counts(
     return counts.unpivot([], ["born_after", "loans_over", "balance_over", "all"], "screen_test", "clients").select(
         "screen_test", F.col("clients").cast("long")
     )
-
-
-SCREEN_CONDITION_COUNTS_SQL = """
-WITH b AS (
-  SELECT c.client_id, ANY_VALUE(c.birth_date) AS birth_date, COUNT(l.loan_id) AS loan_count,
-         SUM(l.amount) - SUM(l.payments) AS saldo_konta
-  FROM loan l JOIN disp d ON l.account_id = d.account_id
-  JOIN bank_client c ON d.client_id = c.client_id
-  WHERE l.status IN ('A', 'C') AND d.type = 'OWNER'
-  GROUP BY c.client_id)
-SELECT 'born_after' AS screen_test, CAST(COUNT(*) FILTER (WHERE birth_date > DATE '1990-12-31') AS BIGINT) AS clients FROM b
-UNION ALL SELECT 'loans_over', CAST(COUNT(*) FILTER (WHERE loan_count > 5) AS BIGINT) FROM b
-UNION ALL SELECT 'balance_over', CAST(COUNT(*) FILTER (WHERE saldo_konta > 1000) AS BIGINT) FROM b
-UNION ALL SELECT 'all', CAST(COUNT(*) FILTER (WHERE birth_date > DATE '1990-12-31' AND loan_count > 5
-                                             AND saldo_konta > 1000) AS BIGINT) FROM b
-"""

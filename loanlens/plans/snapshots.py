@@ -8,20 +8,17 @@ row per loan before the shuffle and repeats never cross the network.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.schema import LOAN
+from loanlens.sources.parts import parts_in_force, put_in_force, read_folders, write_folder
 from loanlens.sources.tables import BankTables
-from loanlens.sources.versions import read_version, write_version
 
 LOAN_COLUMNS = [f.name for f in LOAN.fields]
-#: Parts of a current-loan table that are rewritten separately; fixed for the life of a table.
-BUCKETS = 32
-_BUCKET = f"pmod(hash(loan_id), {BUCKETS})"
-_MANIFEST = "bucket int, folder string"
+#: Batches that may lie side by side before they are merged into one folder.
+MERGE_AFTER = 16
+_PART = "loans"
 
 
 def newest_per_loan(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -35,18 +32,18 @@ def newest_per_loan(rows: DataFrame, columns: list[str] | None = None) -> DataFr
     return newest.select(*[F.col(f"r.{c}").alias(c) for c in kept])
 
 
-def _manifest(spark: SparkSession, path: str) -> dict[int, str]:
-    """Bucket to the folder below ``path`` that holds its rows, in the newest finished version."""
-    return {r["bucket"]: r["folder"] for r in read_version(spark, path, _MANIFEST).collect()}
-
-
-def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    return spark.read.schema(LOAN).parquet(*(f"{path}/{f}" for f in folders)) if folders else spark.createDataFrame([], LOAN)
+def merged_folders(spark: SparkSession, path: str, folders: list[str], schema=LOAN) -> list[str]:
+    """The same folders, or once more than ``MERGE_AFTER`` have gathered, one that holds the newest row of each loan."""
+    if len(folders) <= MERGE_AFTER:
+        return folders
+    return [write_folder(newest_per_loan(read_folders(spark, path, folders, schema), schema.names), path)]
 
 
 def read_current_loans(spark: SparkSession, path: str) -> DataFrame:
-    """The newest finished state of the current-loan table at ``path``; empty if there is none."""
-    return _read_folders(spark, path, sorted(_manifest(spark, path).values()))
+    """The newest finished state of the current-loan table at ``path``, one row per loan; empty if there is none."""
+    folders = parts_in_force(spark, path).get(_PART, [])
+    rows = read_folders(spark, path, folders, LOAN)
+    return newest_per_loan(rows) if len(folders) > 1 else rows
 
 
 def upsert_loans(spark: SparkSession, path: str, batch: DataFrame) -> None:
@@ -54,26 +51,12 @@ def upsert_loans(spark: SparkSession, path: str, batch: DataFrame) -> None:
 
     A loan not in the table is inserted; a stored loan is replaced only by a
     row with a greater ``loaded_at``, so merging the same batch again changes
-    nothing.  Loans lie in ``BUCKETS`` buckets by their number.  Only buckets
-    that the batch touches are read and written, to new folders; a small list of
-    the folders in force is written last, so a job that dies on the way changes
-    nothing.  Folders no longer in force are left for the owner to remove.
+    nothing.  The batch goes to a folder of its own, so a small one writes only its own rows, and
+    readers take the newest row of each loan.  Now and then all folders are merged into one.
     """
-    folders = _manifest(spark, path)
-    touched = {r["bucket"] for r in batch.select(F.expr(_BUCKET).alias("bucket")).distinct().collect()}
-    if not touched:
-        return
-    stored = _read_folders(spark, path, [folders[b] for b in sorted(touched & folders.keys())])
-    written = f"rows-{uuid.uuid4().hex[:12]}"
-    (
-        newest_per_loan(stored.unionByName(batch.select(*LOAN_COLUMNS)))
-        .withColumn("bucket", F.expr(_BUCKET))
-        .hint("rebalance", "bucket")
-        .write.partitionBy("bucket")
-        .parquet(f"{path}/{written}")
-    )
-    folders |= {b: f"{written}/bucket={b}" for b in touched}
-    write_version(spark.createDataFrame(sorted(folders.items()), _MANIFEST).coalesce(1), path)
+    folders = parts_in_force(spark, path).get(_PART, [])
+    arrived = write_folder(newest_per_loan(batch), path)
+    put_in_force(spark, path, {_PART: merged_folders(spark, path, [*folders, arrived])})
 
 
 def merge_loans(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from loanlens.session import build_session
 
-TABLES = ("district", "bank_account", "bank_client", "disp", "loan", "card")
+TABLES = ("district", "bank_account", "bank_client", "disp", "loan", "card", "trans", "district_economy")
 
 
 @pytest.fixture(scope="session")

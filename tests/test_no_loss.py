@@ -8,6 +8,7 @@ from loanlens.plans import districts, portfolio, reconcile, risk, screening, sna
 from loanlens.plans.cards import card_expirations
 from loanlens.schema import LOAN
 from loanlens.session import is_single_machine
+from loanlens.sources import parts
 from loanlens.sources.csv_export import export_csv, read_csv
 from loanlens.streaming import loan_feed
 
@@ -38,16 +39,31 @@ def test_a_version_left_half_written_is_not_read(spark, tmp_path):
     assert sorted(merged.collect()) == sorted(again.collect())
 
 
-def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path):
     path = str(tmp_path / "current")
     first = snapshots.merge_loans(spark, path, spark.createDataFrame([loan(n, 1, n) for n in range(200)], LOAN))
     files = set(first.inputFiles())
     batch = spark.createDataFrame([loan(7, 1, 99, loaded_at=datetime.datetime(2001, 1, 1))], LOAN)
     second = snapshots.merge_loans(spark, path, batch)
-    assert len(files - set(second.inputFiles())) == 1 == len(set(second.inputFiles()) - files)
+    assert files < set(second.inputFiles())
+    added = [f for f in second.inputFiles() if f not in files]
+    assert spark.read.parquet(*added).count() == 1
     assert {r.loan_id: r.amount for r in second.collect()} == {n: n for n in range(200)} | {7: 99}
 
 
+def test_many_batches_are_merged_and_old_folders_can_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGE_AFTER", 2)
+    path = str(tmp_path / "current")
+    for n in range(4):
+        batch = [loan(1, 1, n, loaded_at=datetime.datetime(2001, 1, 1 + n)), loan(2 + n, 1, 5)]
+        table = snapshots.merge_loans(spark, path, spark.createDataFrame(batch, LOAN))
+    assert {r.loan_id: r.amount for r in table.collect()} == {1: 3, 2: 5, 3: 5, 4: 5, 5: 5}
+    unused = parts.unused_folders(spark, path)
+    assert len(unused) == 3 + 3
+    for folder in unused:
+        assert not any(folder in f for f in table.inputFiles())
+
+
 def test_a_replayed_batch_is_not_added_to_the_monthly_totals_again(spark, tmp_path):
     landing, out, ck = (str(tmp_path / name) for name in ("feed", "out", "ck"))
     for loan_id in (1, 2):
