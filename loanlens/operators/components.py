@@ -33,6 +33,7 @@ def component_labels(
         edges.groupBy("g").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1).select("g")
     )
     links = edges.join(shared_groups, "g").checkpoint(eager=True)
+    heavy_groups = heavy_keys(links, "g").checkpoint(eager=True)
     labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint(eager=True)
 
     rounds = 0
@@ -46,7 +47,7 @@ def component_labels(
             "m", F.coalesce("next", "label").alias("label")
         )
         group_min = links.join(jumped, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("pl"))
+        proposed = spread_left_join(links, group_min, "g", "m", heavy_groups).groupBy("m").agg(F.min("gl").alias("pl"))
         stepped = jumped.join(proposed, "m", "left").select(
             "m", F.least("label", F.coalesce("pl", "label")).alias("label")
         )
