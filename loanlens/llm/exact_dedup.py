@@ -61,9 +61,9 @@ def exact_duplicates(
     Returns one row per row of ``docs``: ``doc_id, keep_id, group_size, kept``
     and ``text_sha256``.  Of a group, the longest original text stays, then the
     smallest id.  The hash is null for documents found unique before the full
-    hash, unless ``digest_all`` asks for it.  A null text counts as empty; a null id never beats
-    another id; rows repeating the id and length of the row that stays are marked
-    as kept with it.  Other columns of ``docs`` are not read.
+    hash, unless ``digest_all`` asks for it.  Ids may be of any type that can be ordered.  A null text
+    counts as empty; a null id never beats another id; of rows that repeat an id and a text, one is
+    kept.  Other columns of ``docs`` are not read.
     """
     normal = without_space(body(text))
     read = docs.select(
@@ -84,12 +84,13 @@ def exact_duplicates(
         .select(
             "doc_id",
             "n_chars",
+            F.monotonically_increasing_id().alias("row"),
             F.coalesce(in_group, F.lit(False)).alias("in_group"),
             (full if digest_all else F.when(in_group, full)).alias("text_sha256"),
         ),
         "full-hash",
     )
-    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("negative_id")))
+    best = F.min(F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     groups = materialise(
         hashed.where("in_group")
         .groupBy("text_sha256")
@@ -105,12 +106,11 @@ def exact_duplicates(
     heavy = F.broadcast(groups.where(F.col("group_size") > hashed.count() / HEAVY_GROUPS))
     grouped = rows.join(heavy, same).union(rows.join(heavy, same, "left_anti").join(groups, same, "left"))
     alone = F.col("group_size").isNull()
-    keep_id = F.when(alone, F.col("doc_id")).otherwise(-F.col("best.negative_id"))
-    stays = F.col("doc_id").eqNullSafe(keep_id) & (F.col("n_chars") == F.col("best.n_chars"))
+    keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id"))
     return grouped.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (alone | stays).alias("kept"),
+        (alone | (F.col("row") == F.col("best.row"))).alias("kept"),
         "text_sha256",
     )

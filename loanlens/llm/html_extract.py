@@ -22,6 +22,8 @@ HIDDEN = 16
 _WIDTH = PATH_BITS + WORD_BITS + 4
 #: Blocks that go through the network at once, padding included.
 _BATCH_BLOCKS = 20_000
+#: Steps of a page whose inputs are multiplied at once.
+_STEPS_AT_ONCE = 1024
 
 
 @lru_cache(maxsize=1 << 16)
@@ -53,18 +55,21 @@ class Lstm:
         self.inner = (rng.normal(size=(_WIDTH, 4 * HIDDEN)) * 0.1).astype(np.float32)
         self.again = (rng.normal(size=(HIDDEN, 4 * HIDDEN)) * 0.1).astype(np.float32)
 
-    def forward(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
-        moved = x @ self.inner
+    def forward(self, x: np.ndarray, real: np.ndarray, learning: bool = False) -> np.ndarray:
+        """The output of every step; the states of all steps are kept only for :meth:`backward`."""
         hidden = np.zeros((x.shape[1], HIDDEN), np.float32)
         cell = np.zeros_like(hidden)
         self.saved, out = [], np.empty((*x.shape[:2], HIDDEN), np.float32)
-        for t, step in enumerate(moved):
-            gates = step + hidden @ self.again
+        for t in range(len(x)):
+            if t % _STEPS_AT_ONCE == 0:
+                moved = x[t : t + _STEPS_AT_ONCE] @ self.inner
+            gates = moved[t % _STEPS_AT_ONCE] + hidden @ self.again
             take, keep, show = np.split(_sigmoid(gates[:, : 3 * HIDDEN]), 3, axis=1)
             new = np.tanh(gates[:, 3 * HIDDEN :])
             cell_now = np.where(real[t], keep * cell + take * new, cell)
             shown = np.tanh(cell_now)
-            self.saved.append((hidden, cell, take, keep, show, new, shown))
+            if learning:
+                self.saved.append((hidden, cell, take, keep, show, new, shown))
             hidden, cell = np.where(real[t], show * shown, hidden), cell_now
             out[t] = hidden
         return out
@@ -103,14 +108,14 @@ class Labeller:
     def weights(self) -> list[np.ndarray]:
         return [self.ahead.inner, self.ahead.again, self.back.inner, self.back.again, self.out]
 
-    def forward(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
-        both = [self.ahead.forward(x, real), self.back.forward(x[::-1], real[::-1])[::-1]]
+    def forward(self, x: np.ndarray, real: np.ndarray, learning: bool = False) -> np.ndarray:
+        both = [self.ahead.forward(x, real, learning), self.back.forward(x[::-1], real[::-1], learning)[::-1]]
         self.states = np.concatenate([*both, np.ones((*x.shape[:2], 1), np.float32)], axis=2)
         return _sigmoid(self.states @ self.out)
 
     def gradients(self, x: np.ndarray, real: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy over real blocks, in the order of :meth:`weights`."""
-        gap = np.where(real[..., 0], self.forward(x, real) - wanted, 0) / real.sum()
+        gap = np.where(real[..., 0], self.forward(x, real, learning=True) - wanted, 0) / real.sum()
         slope = gap[..., None] * self.out[:-1]
         ahead = self.ahead.backward(x, real, slope[..., :HIDDEN])
         back = self.back.backward(x[::-1], real[::-1], slope[::-1, :, HIDDEN:])

@@ -95,7 +95,7 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Per document: how likely it is good, from its text and its site, and whether it stays."""
     docs = _table(spark, source, "documents")
     weights = quality.learn(docs, _table(spark, source, "labels"))
-    return quality.classify(docs, weights).select("doc_id", "source", "lang", "quality_score", "is_good")
+    return quality.classify(docs, weights, columns=["doc_id", "source", "lang"])
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:

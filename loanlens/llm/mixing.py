@@ -3,7 +3,7 @@
 Each source is cut into blocks of equal volume.  A source of weight w should
 deliver its k-th block no earlier than k/w and no later than (k+1)/w slots into
 the mix; serving, slot by slot, the released block with the earliest deadline
-keeps every source less than one block from its share, however long the mix.
+keeps every source less than one block (and one document, as none is cut) from its share, however long the mix.
 Only blocks are scheduled one after the other, never documents: each document
 finds its slot by the number of its block.
 """

@@ -34,7 +34,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
-_HINT = re.compile(r"[0-9@]|[\[({]at[\])}]|\bdot\b", re.I)
+_SPACE = re.compile(r"\s")
+_HINT = re.compile(r"[0-9]+|@|[\[({]at[\])}]|\bat(?=\s+[a-z0-9-]+\.[a-z])|\bdot\b", re.I)
 _AT = re.compile(r"@|\bat\b", re.I)
 #: Four groups of one to three digits with marks or spaces between them, as in an IP address.
 _BYTES = re.compile(r"[0-9]{1,3}(?:[^0-9A-Za-z]+[0-9]{1,3}){3}")
@@ -67,7 +68,7 @@ def pattern_spans(text: str) -> list[Span]:
             spans.append(("email", start, end))
         at = text.find("@", max(at + 1, end))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
             spans.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         if 16 <= len(digits := _digits(match[0])) <= 19 and luhn(digits):
@@ -176,7 +177,9 @@ def training_snippets(count: int, seed: int = 7) -> Iterator[tuple[str, list[Spa
         return next(start + d for d in "0123456789" if luhn(start + d))
 
     def email() -> str:
-        at, dot = rng.choice([("@", "."), (" at ", " dot "), ("(at)", "."), (" [at] ", " [dot] "), ("[at]", "[dot]"), (" @ ", ".")])
+        spelled = [("@", "."), (" at ", " dot "), ("(at)", "."), (" [at] ", " [dot] "), ("[at]", "[dot]"), (" @ ", "."), (" (at) ", ".")]
+        # A plain "at" says the least, so it takes the most examples.
+        at, dot = (" at ", ".") if rng.random() < 0.3 else rng.choice(spelled)
         return f"{word()}{rng.choice(['', dot + word(), number(2)])}{at}{word()}{dot}{rng.choice(['com', 'org', 'net', 'de'])}"
 
     def phone() -> str:
@@ -213,7 +216,7 @@ def training_snippets(count: int, seed: int = 7) -> Iterator[tuple[str, list[Spa
             else:
                 kind = rng.choice(KINDS)
                 make, cues = makers[kind]
-                text += f" {rng.choice([word(), rng.choice(cues.split())])}{rng.choice([' ', ': '])}"
+                text += f" {rng.choice([word(), rng.choice(cues.split())])}{rng.choice(['', '', ' to', ' me on', ' is'])}{rng.choice([' ', ': '])}"
                 value = make()
                 spans.append((kind, len(text), len(text) + len(value)))
                 text += value
@@ -222,7 +225,7 @@ def training_snippets(count: int, seed: int = 7) -> Iterator[tuple[str, list[Spa
 
 
 @lru_cache(maxsize=1)
-def trained(count: int = 1200, rounds: int = 3) -> dict[str, np.ndarray]:
+def trained(count: int = 1500, rounds: int = 4) -> dict[str, np.ndarray]:
     """Weights of the span model, learned in a few seconds and always the same."""
     model, prepared = SpanModel(), []
     for text, spans in training_snippets(count):
@@ -234,26 +237,40 @@ def trained(count: int = 1200, rounds: int = 3) -> dict[str, np.ndarray]:
     return model.weights
 
 
-def _windows(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Stretches of text around digits and address signs, outside the spans already taken."""
-    blocked = sorted((a, b) for _, a, b in taken)
-    start = end = None
+def _gaps(size: int, taken: list[Span]) -> Iterator[tuple[int, int]]:
+    """What the spans leave free of a text."""
     at = 0
-    for hint in _HINT.finditer(text):
-        while at < len(blocked) and blocked[at][1] <= hint.start():
-            at += 1
-        if at < len(blocked) and blocked[at][0] <= hint.start():
-            continue
-        low = max(hint.start() - CONTEXT, blocked[at - 1][1] if at else 0)
-        high = min(hint.end() + CONTEXT, blocked[at][0] if at < len(blocked) else len(text))
-        if end is not None and low <= end and not (at and blocked[at - 1][0] >= end):
-            end = high
-            continue
+    for start, end in sorted((a, b) for _, a, b in taken):
+        if start > at:
+            yield at, start
+        at = max(at, end)
+    if at < size:
+        yield at, size
+
+
+def _windows(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
+    """Stretches of text around digits and address signs, outside the spans already taken.
+
+    They begin and end between words, however long a word is, so none cuts an address.
+    """
+    for low, high in _gaps(len(text), taken):
+        start = end = None
+        for hint in _HINT.finditer(text, low, high):
+            if end is None or hint.start() - CONTEXT > end:
+                if end is not None:
+                    yield start, end
+                    low = end
+                start, end = max(hint.start() - CONTEXT, low), low
+                for _ in range(2):  # the word at the edge, and the one before it for context
+                    while start > low and text[start - 1].isspace():
+                        start -= 1
+                    while start > low and not text[start - 1].isspace():
+                        start -= 1
+            if hint.end() + CONTEXT > end:
+                space = _SPACE.search(text, min(hint.end() + CONTEXT, high), high)
+                end = space.start() if space else high
         if end is not None:
             yield start, end
-        start, end = low, high
-    if end is not None:
-        yield start, end
 
 
 def find_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
@@ -271,7 +288,8 @@ def find_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, spans`` of every row: an array of (kind, start, end, by_pattern), ends exclusive, in characters.
 
-    A null or empty text has no spans.
+    A null or empty text has no spans.  Repeated rows and ids each get a row.  Of segmentations that score the same,
+    the first found stays, so a result never changes between runs.
     """
     model = SpanModel(trained())
 

@@ -9,7 +9,7 @@ supports.  How far is learned from how much the rates differ between sites.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from operator import eq
 
 import numpy as np
@@ -142,14 +142,18 @@ def classify(
     path: str = "lang",
     text: str = "text",
     threshold: float = 0.5,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` with ``quality_score`` (0 to 1) and ``is_good``; columns of these names are replaced.
 
-    A null text counts as empty; rows with no host or path form a site of their own.
+    A null text counts as empty; rows with no host or path form a site of their own.  The texts are read once: the rows
+    are written with their evidence, so name the ``columns`` to keep (default: all) if the text is not needed again.
     """
-    others = [c for c in docs.columns if c not in ("quality_score", "is_good")]
+    others = [c for c in columns or docs.columns if c not in ("quality_score", "is_good")]
     site = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((host, "host"), (path, "path"))]
-    scored = docs.select(F.struct(*others).alias("row"), *site, evidence(body(text), weights).alias("evidence"))
+    scored = materialise(
+        docs.select(F.struct(*others).alias("row"), *site, evidence(body(text), weights).alias("evidence")), "evidence"
+    )
     rate = 1 / (1 + F.exp(-F.col("evidence")))
     shifts = site_shifts(scored.select("host", "path", rate.alias("rate")))
     score = 1 / (1 + F.exp(-(F.col("evidence") + F.col("shift"))))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.common import body, map_lists, materialise
 from loanlens.operators.components import component_labels
+from loanlens.operators.skew import heavy_keys, spread_left_join
 
 WORDS = 4
 RADIUS = 4
@@ -168,8 +169,10 @@ def near_duplicates(
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select(
+    # A third of all documents may share a fingerprint, and a third of all fingerprints a component.
+    ids = spread_left_join(named, smallest, "component", "fingerprint", heavy_keys(named, "component"))
+    ids = ids.select("fingerprint", "component_id")
+    return spread_left_join(prints, ids, "fingerprint", "doc_id", heavy_keys(prints, "fingerprint")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -16,11 +16,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from loanlens.llm.common import materialise
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 4096
+#: Most vectors and queries in one task.  Each query block meets each shard, so large ones save copies; both fit a few hundred MB.
+SHARD_ROWS = 1 << 16
+BLOCK_ROWS = 1 << 15
+#: Vectors that are worth a shard of their own while tasks are free.
+SPARE_ROWS = 8192
 LEAF_ROWS = 256
 _LOWEST = np.iinfo(np.int64).min
 
@@ -134,14 +138,19 @@ def top_k(
     rounded by :func:`quantised`.  Rows without an id, and vectors without a value
     there, take no part; vectors of different lengths do not meet.  A repeated
     candidate row counts each time; of several vectors under one query id the smallest is asked.
+    Ids must be whole numbers; others raise an error.
     """
+    if not isinstance(vectors.schema[vec_id].dataType, IntegralType):
+        raise TypeError(f"{vec_id} must hold whole numbers; number the vectors first and join their ids to the result")
     rows = (
         vectors.select(F.col(vec_id).alias("vec_id"), quantised(F.col(vector)).alias("vector"), is_query.alias("asks"))
         .where("vec_id is not null and vector is not null")
         .withColumn("size", F.size("vector"))
     )
     rows = materialise(rows, "quantised")
-    shards = -(-rows.count() // SHARD_ROWS) or 1
+    count = rows.count()
+    spare = min(-(-count // SPARE_ROWS), vectors.sparkSession.sparkContext.defaultParallelism)
+    shards = max(-(-count // SHARD_ROWS), spare, 1)
     asked = rows.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked = materialise(asked.withColumn("size", F.size("vector")), "queries")
     blocks = -(-asked.count() // BLOCK_ROWS) or 1

@@ -14,10 +14,12 @@ def _expected(texts):
     groups = defaultdict(list)
     for doc_id, text in texts:
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((len(text or ""), doc_id))
+    seen = set()
     for doc_id, text in texts:
         normal = re.sub(r"[\x20\x09-\x0D]", "", text or "")
         best = max(groups[normal], key=lambda x: (x[0], x[1] is not None, -(x[1] or 0)))
-        kept = (len(text or ""), doc_id) == best
+        kept = (len(text or ""), doc_id) == best and (normal, doc_id) not in seen
+        seen.add((normal, doc_id))
         yield doc_id, best[1], len(groups[normal]), kept, hashlib.sha256(normal.encode()).hexdigest()
 
 
@@ -44,3 +46,12 @@ def test_unique_documents_are_not_hashed_in_full(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_text_ids_and_repeated_rows(spark):
+    rows = [("b", "same text"), ("a", "same  text"), ("a", "same  text"), ("c", "same text"), (None, "same  text"), ("d", "other"), ("d", "other")]
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id or "", r.keep_id, r.group_size) for r in got) == [
+        ("", "a", 5), ("a", "a", 5), ("a", "a", 5), ("b", "a", 5), ("c", "a", 5), ("d", "d", 2), ("d", "d", 2)
+    ]
+    assert sorted(r.doc_id for r in got if r.kept) == ["a", "d"]

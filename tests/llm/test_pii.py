@@ -48,6 +48,38 @@ def test_addresses_of_any_length_are_found(address):
     assert pii.find_spans(text, pii.SpanModel(pii.trained())) == [("ip", 11, 11 + len(address), False)]
 
 
+@pytest.mark.parametrize("address", [
+    "jane at example.com", "jane (at) example.org", "jane(at)" + "longname" * 9 + ".example", "jane" * 30 + " at example.com",
+])
+def test_spelled_out_addresses_are_found_whole(address):
+    text = f"please write to {address} before the end of the month, and " + "wait for an answer " * 5
+    assert [text[a:b] for _, a, b, _ in pii.find_spans(text, pii.SpanModel(pii.trained()))] == [address]
+
+
+@pytest.mark.parametrize("text", ["1.2.3." + "0" * 5000, "1.2.3." + "0" * 5000 + "7", "9" * 60_000, "1.2.3." + "4" * 5000, "x" * 60_000 + "@ 1"])
+def test_long_runs_of_digits_and_letters(text):
+    spans = pii.find_spans(text, pii.SpanModel(pii.trained()))
+    assert [s for s in spans if s[0] == "ip" and s[3]] == ([("ip", 0, len(text), True)] if "000" in text else [])
+
+
+def _every_split(segments, at, end):
+    if at == end:
+        yield 0.0, []
+    for i, j, label, score, _ in segments:
+        if i == at:
+            for rest, spans in _every_split(segments, j, end):
+                yield rest + score - bool(label), [(label, i, j)] * bool(label) + spans
+
+
+@pytest.mark.parametrize("text", ["call 212-555-0101 now", "jane (at) a.org ok", "at 10 . 0 . 0 . 1 x", "1 2 3 4 5 6 7 8", "fax: 0212/5550101"])
+def test_the_best_segmentation_is_the_best_of_all(text):
+    model = pii.SpanModel(pii.trained())
+    tokens = [m.span() for m in pii._TOKEN.finditer(text)]
+    segments = model._scored(pii._segments(text, tokens))
+    _, best = max(_every_split(segments, 0, len(tokens)), key=lambda s: s[0])
+    assert model.find(text, 0, len(text)) == [(pii.KINDS[label - 1], tokens[i][0], tokens[j - 1][1]) for label, i, j in best]
+
+
 @pytest.mark.parametrize("text", [
     "published under version 3. of 2007-06-29", 'token = "e248f2835d7c551a9069b34d0e10eaa6c54bc621"',
     "the price rose from 1,250,000.50 to 1,300,000.75", "we met at noon at the market",

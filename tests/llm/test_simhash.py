@@ -4,6 +4,7 @@ import numpy as np
 import xxhash
 
 from loanlens.llm import simhash
+from loanlens.operators import skew
 
 from .rows import TEXTS, documents
 
@@ -83,3 +84,14 @@ def test_masks_leave_no_pair_within_the_radius_apart():
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_huge_group_gives_the_same_groups_when_split(spark, monkeypatch):
+    texts = [(i, "same words in every copy of this text") for i in range(300)] + [(i, f"text number {i} stands alone here") for i in range(300, 330)]
+    docs = documents(spark, texts)
+    results = []
+    for share in (1, 1000):  # nothing is heavy, the copies are
+        monkeypatch.setattr(skew, "HEAVY_SHARE", share)
+        results.append(sorted(map(tuple, simhash.near_duplicates(docs).collect())))
+    assert results[0] == results[1]
+    assert sum(r[2] == 0 for r in results[0]) == 300
