@@ -33,16 +33,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return simhash.drop_near_duplicates(docs)
 
 
-def _in_mix(docs: DataFrame) -> DataFrame:
-    """All documents with their place in a mix in which small sources are lifted, in its order."""
+def _placed_in_mix(docs: DataFrame) -> DataFrame:
+    """All documents with their place in a mix in which small sources are lifted."""
     size = F.char_length(body())
     targets = mixing.tempered(mixing.source_volumes(docs, size=size))
-    return mixing.in_mix_order(mixing.mix(docs, targets, MIX_BLOCK, size=size))
+    return mixing.mix(docs, targets, MIX_BLOCK, size=size)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put all documents into an order in which small sources are lifted."""
-    return _in_mix(docs).select(docs.columns)
+    return mixing.in_mix_order(_placed_in_mix(docs)).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     worked out again from the documents; order by ``mix_slot`` and ``mix_start`` to read the mix.
     """
     ranks = bpe.read_ranks()
-    placed = _in_mix(docs).select(F.struct("doc_id", "mix_slot", "mix_start").alias("place"), "text")
+    placed = _placed_in_mix(docs).select(F.struct("doc_id", "mix_slot", "mix_start").alias("place"), "text")
     return bpe.decode(bpe.encode(placed, ranks, doc_id="place"), ranks).select(
         "doc_id.doc_id",
         "ids",
