@@ -157,6 +157,20 @@ def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "t
     return map_lists(rows, of, f"doc_id {kind}, ids binary")
 
 
+def round_trip(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, ids, decoded``: :func:`encode` and :func:`decode` in one pass, so that a task needs one Python worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def of(keys: list, texts: list[str]) -> tuple[list, list, list]:
+        known = codec(shared.value)
+        ids = [known.encode(t) for t in texts]
+        return keys, ids, [known.decode(i) for i in ids]
+
+    kind = docs.schema[doc_id].dataType.simpleString()
+    rows = docs.select(F.col(doc_id).alias("doc_id"), body(text).alias("text"))
+    return map_lists(rows, of, f"doc_id {kind}, ids binary, decoded binary", rows=64)
+
+
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, ids, decoded``: the bytes that the packed ids stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)

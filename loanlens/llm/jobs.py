@@ -59,8 +59,7 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def tokens(spark: SparkSession, source: str) -> DataFrame:
     """Per document: number of byte-level BPE tokens, digest of the ids, and of the text decoded from them."""
-    ranks = bpe.read_ranks()
-    return bpe.decode(bpe.encode(_table(spark, source, "documents"), ranks), ranks).select(
+    return bpe.round_trip(_table(spark, source, "documents"), bpe.read_ranks()).select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

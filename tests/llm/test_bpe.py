@@ -51,3 +51,10 @@ def test_queue_returns_lowest_rank_then_leftmost():
         queue.push(*entry)
     assert [queue.pop() for _ in entries] == sorted(entries)
     assert queue.pop() is None
+
+
+def test_one_pass_gives_what_two_give(spark):
+    docs, ranks = documents(spark, extra="ids,decoded"), bpe.read_ranks()
+    both = [bpe.round_trip(docs, ranks), bpe.decode(bpe.encode(docs, ranks), ranks)]
+    assert len({str(sorted(map(str, map(tuple, df.collect())))) for df in both}) == 1
+    assert bpe.round_trip(documents(spark, []), ranks).count() == 0
