@@ -51,9 +51,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Files need not be read back in the order they were written in, so the place is
     worked out again from the documents; order by ``mix_slot`` and ``mix_start`` to read the mix.
     """
-    ranks = bpe.read_ranks()
     placed = _placed_in_mix(docs).select(F.struct("doc_id", "mix_slot", "mix_start").alias("place"), "text")
-    return bpe.decode(bpe.encode(placed, ranks, doc_id="place"), ranks).select(
+    return bpe.round_trip(placed, bpe.read_ranks(), doc_id="place").select(
         "doc_id.doc_id",
         "ids",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
