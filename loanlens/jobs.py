@@ -33,6 +33,7 @@ from loanlens.plans import (
     screening,
     snapshots,
     survival,
+    trailing,
     upkeep,
     uptake,
 )
@@ -446,3 +447,8 @@ def lending_limit_backtest(spark: SparkSession, source: str) -> DataFrame:
 def loan_trends_upkeep(spark: SparkSession, source: str) -> DataFrame:
     """Loan trends over current loans, kept up to date month by month from 1998 on."""
     return upkeep.loan_trends_upkeep(load_tables(spark, source), scratch_path(spark, "loan_trends"))
+
+
+def trailing_year_lending(spark: SparkSession, source: str) -> DataFrame:
+    """Borrowers and the typical loan size over the last twelve months, month by month, from stored daily summaries."""
+    return trailing.trailing_year_lending(load_tables(spark, source), scratch_path(spark, "daily_lending"))
