@@ -21,6 +21,7 @@ from loanlens.schema import LOAN
 from loanlens.sources.tables import BankTables
 from loanlens.sources.versions import newest_version, path_exists, read_version, write_version
 
+DISTRICT_TOTALS = "district_id BIGINT, district_name STRING, loan_count BIGINT, loan_saldo BIGINT, batch BIGINT"
 LATE_TOTALS = "loan_year INT, loan_month INT, loan_count BIGINT, loan_sum BIGINT, batch BIGINT"
 
 
@@ -71,6 +72,12 @@ def start_loan_dedup(
     return _trigger(writer, available_now, interval).start()
 
 
+def _check_owner(spark: SparkSession, results: str, checkpoint: str) -> None:
+    """Totals that note their last batch only make sense with the checkpoint that numbers the batches."""
+    if newest_version(spark, results) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{results} holds the totals of another checkpoint")
+
+
 def _replace_results(path: str):
     """A foreachBatch sink that makes each batch's complete result the results table's next version."""
 
@@ -110,28 +117,34 @@ def start_repaid_by_district(
 ) -> StreamingQuery:
     """Repaid loan count and amount per owner's home district, maintained as loans stream in.
 
-    The state holds one row per account.  Loan rows are summed into it inside
-    each task first, so an account with a large share of the feed is one row
-    when it meets the owners' districts.
+    Each batch is summed per account, so an account with a large share of the feed is one row when it meets
+    its owners' districts, and only the batch's own accounts are joined.  The sums are added to the district
+    totals, which also note the batch: one that is replayed after a restart is not added twice.
+
+    The results belong to one checkpoint; starting a new one on them is an error.
     """
-    accounts = repaid(stream).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("saldo")
-    )
+    _check_owner(stream.sparkSession, results, checkpoint)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.join(owner_districts(t), "account_id").groupBy("district_id", "district_name").agg(
-            F.sum("loans").alias("loan_count"), F.sum("saldo").alias("loan_saldo")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        before = read_version(batch.sparkSession, results, DISTRICT_TOTALS)
+        known = before.agg(F.max("batch").alias("batch")).first()["batch"]
+        if known is not None and known >= batch_id:
+            return
+        accounts = repaid(batch).groupBy("account_id").agg(F.count(F.lit(1)).alias("loan_count"), F.sum("amount").alias("loan_saldo"))
+        sums = accounts.join(owner_districts(t), "account_id").drop("account_id")
+        totals = before.drop("batch").unionByName(sums).groupBy("district_id", "district_name").agg(
+            F.sum("loan_count").alias("loan_count"), F.sum("loan_saldo").alias("loan_saldo")
         )
-        write_version(totals, results)
+        write_version(totals.withColumn("batch", F.lit(batch_id).cast("long")), results)
 
-    writer = accounts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     return _trigger(writer, available_now, None).start()
 
 
 def start_current_status(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a current-loan table at ``target`` up to date: the newest row per loan wins.
 
-    Each batch is merged into the buckets that it touches; a stored row
+    Each batch is added beside the stored rows; a stored row
     is replaced only by a greater ``loaded_at``, so replaying a batch after a
     restart changes nothing.
     """
@@ -175,9 +188,7 @@ def start_monthly_totals_with_lateness(
 
     The results belong to one checkpoint; starting a new one on them is an error.
     """
-    spark = stream.sparkSession
-    if newest_version(spark, results) and not path_exists(spark, checkpoint):
-        raise ValueError(f"{results} holds the totals of another checkpoint")
+    _check_owner(stream.sparkSession, results, checkpoint)
     keys = ["loan_year", "loan_month"]
 
     def add(batch: DataFrame, batch_id: int) -> None:

@@ -64,6 +64,23 @@ def test_many_batches_are_merged_and_old_folders_can_go(spark, tmp_path, monkeyp
         assert not any(folder in f for f in table.inputFiles())
 
 
+def test_a_replayed_batch_is_not_added_to_the_district_totals_again(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / name) for name in ("feed", "out", "ck"))
+    for loan_id in (1, 2):
+        spark.createDataFrame([loan(loan_id, 30, 5)], LOAN).coalesce(1).write.mode("append").parquet(landing)
+    bank = tables(spark, disp=DISP, clients=CLIENTS, districts=DISTRICTS)
+
+    def run():
+        feed = loan_feed.read_feed(spark, landing, files_per_batch=1)
+        loan_feed.start_repaid_by_district(feed, bank, out, ck).awaitTermination()
+        return [tuple(r)[:4] for r in loan_feed.read_totals(spark, out, loan_feed.DISTRICT_TOTALS).collect()]
+
+    assert run() == [(1, "North", 2, 10)]
+    for name in ("1", ".1.crc"):  # as if the job had died before it noted the last batch as done
+        (tmp_path / "ck" / "commits" / name).unlink()
+    assert run() == [(1, "North", 2, 10)]
+
+
 def test_a_replayed_batch_is_not_added_to_the_monthly_totals_again(spark, tmp_path):
     landing, out, ck = (str(tmp_path / name) for name in ("feed", "out", "ck"))
     for loan_id in (1, 2):
