@@ -16,6 +16,7 @@ from loanlens.plans import (
     cards,
     demographics,
     districts,
+    economy,
     expiry_tables,
     exports,
     exposure,
@@ -37,7 +38,7 @@ from loanlens.plans import (
     upkeep,
     uptake,
 )
-from loanlens.schema import TRANS
+from loanlens.schema import DISTRICT_ECONOMY, TRANS
 from loanlens.session import scratch_path
 from loanlens.sources.tables import load_tables, read_table, table_path
 
@@ -452,3 +453,9 @@ def loan_trends_upkeep(spark: SparkSession, source: str) -> DataFrame:
 def trailing_year_lending(spark: SparkSession, source: str) -> DataFrame:
     """Borrowers and the typical loan size over the last twelve months, month by month, from stored daily summaries."""
     return trailing.trailing_year_lending(load_tables(spark, source), scratch_path(spark, "daily_lending"))
+
+
+def repayment_vs_district_economy(spark: SparkSession, source: str) -> DataFrame:
+    """Not-repaid rate per district and year beside the rate expected from its population, unemployment and salaries."""
+    indicators = read_table(spark, table_path(source, "district_economy"), "district_economy", DISTRICT_ECONOMY)
+    return economy.repayment_vs_economy(load_tables(spark, source), indicators, scratch_path(spark, "economy_fit"))

@@ -76,6 +76,17 @@ TRANS = T.StructType(
     ]
 )
 
+# Yearly indicators per district; read by the comparison with repayment only.
+DISTRICT_ECONOMY = T.StructType(
+    [
+        T.StructField("district_id", T.LongType()),
+        T.StructField("year", T.LongType()),
+        T.StructField("population", T.LongType()),
+        T.StructField("unemployment", T.DecimalType(5, 2)),
+        T.StructField("average_salary", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "district": DISTRICT,
     "bank_account": BANK_ACCOUNT,
