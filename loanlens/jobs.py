@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans import (
     card_blocks,
+    card_lookup,
     cards,
     demographics,
     districts,
@@ -459,3 +460,8 @@ def repayment_vs_district_economy(spark: SparkSession, source: str) -> DataFrame
     """Not-repaid rate per district and year beside the rate expected from its population, unemployment and salaries."""
     indicators = read_table(spark, table_path(source, "district_economy"), "district_economy", DISTRICT_ECONOMY)
     return economy.repayment_vs_economy(load_tables(spark, source), indicators, scratch_path(spark, "economy_fit"))
+
+
+def card_lookup_table(spark: SparkSession, source: str) -> DataFrame:
+    """Cards with their holder's district, stored so that a search by issue date or district reads little."""
+    return card_lookup.card_lookup_table(load_tables(spark, source), scratch_path(spark, "card_lookup"))
