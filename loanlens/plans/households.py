@@ -1,4 +1,4 @@
-"""Households: clients linked through shared accounts, across chains of any length."""
+"""Clients linked through shared accounts: households, and how tightly their circles are linked."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.components import component_labels
+from loanlens.operators.cores import core_numbers
 from loanlens.sources.tables import BankTables
 
 
@@ -22,3 +23,12 @@ def shared_account_households(t: BankTables) -> DataFrame:
     return labels.join(sizes, "component").select(
         "client_id", F.col("component").alias("household_id"), F.col("household_size").cast("long")
     )
+
+
+def co_holder_cores(t: BankTables) -> DataFrame:
+    """Per client in disp: how many others share an account with it, and the core number of its circle.
+
+    A client with core number k belongs to a set of clients where everyone shares accounts with at
+    least k others of the set.  Numbers far above those of ordinary households point to rings.
+    """
+    return core_numbers(t.disp, "client_id", "account_id").withColumnRenamed("partners", "co_holders")
