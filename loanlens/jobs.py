@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans import (
+    anonymous,
     card_blocks,
     card_lookup,
     cards,
+    daily_close,
     demographics,
     districts,
     economy,
@@ -25,6 +27,7 @@ from loanlens.plans import (
     households,
     ledger,
     limits,
+    patterns,
     portfolio,
     quality,
     rates,
@@ -465,3 +468,23 @@ def repayment_vs_district_economy(spark: SparkSession, source: str) -> DataFrame
 def card_lookup_table(spark: SparkSession, source: str) -> DataFrame:
     """Cards with their holder's district, stored so that a search by issue date or district reads little."""
     return card_lookup.card_lookup_table(load_tables(spark, source), scratch_path(spark, "card_lookup"))
+
+
+def co_holder_cores(spark: SparkSession, source: str) -> DataFrame:
+    """How many others each client shares accounts with, and how tightly they are linked among themselves."""
+    return households.co_holder_cores(load_tables(spark, source))
+
+
+def anonymous_client_extract(spark: SparkSession, source: str) -> DataFrame:
+    """Clients with their loans for outside analysts, at least ten alike in age, gender and district."""
+    return anonymous.anonymous_client_extract(load_tables(spark, source))
+
+
+def transaction_patterns_by_outcome(spark: SparkSession, source: str) -> DataFrame:
+    """Sequences of account movements in the year before a loan, and their share among repaid and unpaid loans."""
+    return patterns.transaction_patterns_by_outcome(load_tables(spark, source), _transactions(spark, source))
+
+
+def loan_book_daily_close(spark: SparkSession, source: str) -> DataFrame:
+    """Closing totals of the loan book for every day on which loan rows arrived."""
+    return daily_close.loan_book_daily_close(load_tables(spark, source), scratch_path(spark, "loan_book"))
