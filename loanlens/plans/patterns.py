@@ -33,19 +33,18 @@ def patterns_shown(days: np.ndarray, movements: np.ndarray, grants: np.ndarray,
     ``days`` ascend, ``movements`` has a bit for each movement of the day, and ``grants`` ascend.
     ``start[a, b]`` is the latest day on which a movement ``a`` was followed by a later ``b``.
     """
+    following = np.searchsorted(grants, days, side="right")
+    near = following < len(grants)
+    near[near] = days[near] >= grants[following[near]] - span
+    days, movements, following = days[near], movements[near], following[near]
     shown = np.zeros((_BASE,) * 3, dtype=bool)
+    shown[0, 0, 0] = len(days) > 0
     start = np.full((_BASE, _BASE), _NEVER)
     start[0, 0] = -_NEVER
-    following = np.searchsorted(grants, days, side="right")
     bits = (movements[:, None] >> np.arange(_BASE - 1)) & 1
     for day, has, grant in zip(days, bits, following):
-        if grant == len(grants):
-            break
         today = np.flatnonzero(has) + 1
-        oldest = grants[grant] - span
-        if day >= oldest:
-            shown[0, 0, 0] = True
-            shown[:, :, today] |= (start >= oldest)[:, :, None]
+        shown[:, :, today] |= (start >= grants[grant] - span)[:, :, None]
         start[1:, today] = np.maximum(start[1:, today], start[0, 1:, None])
         start[0, today] = day
     return np.flatnonzero(shown)
@@ -63,8 +62,10 @@ def _shown_before(span: int):
 def daily_movements(transactions: DataFrame) -> DataFrame:
     """Per account its days with credits or withdrawals, ascending, and a bit for each different movement of the day.
 
-    Repeated rows add nothing to a day.
+    Repeated rows add nothing to a day.  The accounts keep to the session's number of shuffle partitions: they are
+    few bytes but long to search, and would otherwise be merged into a few tasks.
     """
+    tasks = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = F.upper("type")
     digits = F.length(F.floor(F.abs("amount")).cast("string"))
     bit = digits - 1 + F.when(kind == "WITHDRAWAL", _DIGITS).otherwise(0)
@@ -75,7 +76,7 @@ def daily_movements(transactions: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("movements"))
     )
     ordered = F.sort_array(F.collect_list(F.struct("day", "movements")))
-    return days.groupBy("account_id").agg(ordered.alias("d")).select("account_id", "d.day", "d.movements")
+    return days.repartition(tasks, "account_id").groupBy("account_id").agg(ordered.alias("d")).select("account_id", "d.day", "d.movements")
 
 
 def transaction_patterns_by_outcome(
