@@ -65,6 +65,16 @@ def per_account(loan: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame
     )
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per combination of ``keys``, for tables in which rows equal in these are copies and copies are rare.
+
+    Rows are dealt out by the keys before they are compared.  Comparing them
+    where they are read would find hardly any copy, and each task would have to
+    hold all rows of the files it reads.
+    """
+    return rows.repartition(*keys).dropDuplicates(list(keys))
+
+
 def sum_parts() -> dict[str, Column]:
     """Aggregates that re-combine :func:`per_account` rows after a join."""
     return {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import half_up_sql, mean_from_parts, ratio_half_up
+from loanlens.operators.relations import without_copies
 from loanlens.schema import KNOWN_STATUSES, LOAN, OWNER
 from loanlens.sources.concurrent_writes import run_all
 from loanlens.sources.tables import BankTables
@@ -217,25 +218,39 @@ WHERE NOT EXISTS (SELECT 1 FROM disp d WHERE d.account_id = a.account_id AND d.t
 LOAN_COLUMNS = [f.name for f in LOAN.fields]
 
 
-def classify_loans(t: BankTables) -> DataFrame:
+#: Up to this many account ids (some 50 MB) are sent to every task.
+FEW_IDS = 1_000_000
+
+
+def unknown_accounts(t: BankTables, few: int = FEW_IDS) -> DataFrame:
+    """The ids in the loan table that the account table lacks, with ``_unknown`` true, ready to be joined to the loans.
+
+    There are normally so few that every task gets them all and the loans stay
+    where they are.  More than ``few`` are dealt out with the loans; each task
+    then holds its part of the ids, but none of the loans.
+    """
+    named = t.loan.select("account_id").distinct()
+    unknown = named.join(t.account.select("account_id"), "account_id", "left_anti").withColumn("_unknown", F.lit(True))
+    return unknown.hint("broadcast" if unknown.count() <= few else "shuffle_hash")
+
+
+def classify_loans(t: BankTables, few: int = FEW_IDS) -> DataFrame:
     """Every loan row with ``reason``: the first validation rule it breaks, NULL when valid.
 
     Rules in order: missing_date, missing_amount, bad_amount (0 or below),
     missing_payments, bad_status (not exactly A, B, C or D), unknown_account.
-    The account test is a left join to the account ids, which Spark
-    broadcasts when the account table is small and otherwise shuffles,
-    splitting the pooled account's partition adaptively.
+    The last looks for the account among :func:`unknown_accounts`, so a pooled
+    account with a large share of the loans is never gathered in one task.
     """
-    known = t.account.select("account_id", F.lit(True).alias("_known"))
     reason = (
         F.when(F.col("date").isNull(), "missing_date")
         .when(F.col("amount").isNull(), "missing_amount")
         .when(F.col("amount") <= 0, "bad_amount")
         .when(F.col("payments").isNull(), "missing_payments")
         .when(~F.coalesce(F.col("status").isin(*KNOWN_STATUSES), F.lit(False)), "bad_status")
-        .when(F.col("_known").isNull(), "unknown_account")
+        .when(F.col("account_id").isNull() | F.col("_unknown").isNotNull(), "unknown_account")
     )
-    return t.loan.join(known, "account_id", "left").select(*LOAN_COLUMNS, reason.alias("reason"))
+    return t.loan.join(unknown_accounts(t, few), "account_id", "left").select(*LOAN_COLUMNS, reason.alias("reason"))
 
 
 def loan_quarantine(t: BankTables, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -249,7 +264,7 @@ def loan_quarantine(t: BankTables, clean_path: str, quarantine_path: str) -> Dat
     spark = t.loan.sparkSession
     classified = classify_loans(t)
     invalid = classified.where(F.col("reason").isNotNull())
-    valid = classified.where(F.col("reason").isNull()).select(*LOAN_COLUMNS).dropDuplicates(["loan_id", "loaded_at"])
+    valid = without_copies(classified.where(F.col("reason").isNull()).select(*LOAN_COLUMNS), ["loan_id", "loaded_at"])
     run_all([lambda: invalid.write.parquet(quarantine_path), lambda: valid.write.parquet(clean_path)])
     return spark.read.parquet(quarantine_path)
 

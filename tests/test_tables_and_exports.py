@@ -12,7 +12,7 @@ from loanlens.plans.cards import expiration_report
 from loanlens.schema import LOAN
 from loanlens.sources import report_table
 from loanlens.sources.csv_export import export_csv, read_csv
-from loanlens.sources.tables import SchemaMismatch, load_tables, read_table
+from loanlens.sources.tables import BankTables, SchemaMismatch, load_tables, read_table
 
 from .tables import D, loan, tables
 
@@ -145,6 +145,27 @@ def test_quarantine_reasons_and_clean_table(spark, tmp_path):
     assert spark.read.parquet(clean).count() == 1
 
 
+def test_loans_of_a_pooled_account_are_not_gathered_to_check_them(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.createDataFrame([loan(n, 10, 100, payments=10) for n in range(400)], LOAN).repartition(4)
+        t = BankTables.of(loan=rows, account=tables(spark, accounts=[(10, 1, "MONTHLY", D(1993, 1, 1))]).account)
+        sizes = [r["count"] for r in quality.classify_loans(t).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 400 and len(sizes) == 4 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("few", [0, 2])
+def test_unknown_accounts_few_or_many(spark, few):
+    rows = [loan(n, account, 100, payments=10) for n, account in enumerate([10, 98, 99, 98, 10])]
+    t = tables(spark, loans=rows, accounts=[(10, 1, "MONTHLY", D(1993, 1, 1)), (11, 1, "MONTHLY", D(1993, 1, 1))])
+    got = sorted((r["loan_id"], r["reason"]) for r in quality.classify_loans(t, few).collect())
+    assert got == [(0, None), (1, "unknown_account"), (2, "unknown_account"), (3, "unknown_account"), (4, None)]
+
+
 def test_portfolio_table_replaces_earlier_version(spark, data_root, tmp_path):
     t = load_tables(spark, os.path.join(data_root, "sf0.001"))
     path = str(tmp_path / "portfolio")
