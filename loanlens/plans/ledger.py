@@ -23,15 +23,29 @@ def loans_with_term(t: BankTables) -> DataFrame:
     )
 
 
+#: Rows that one task compares at a time; they take it some 150 MB.
+COMPARED_PER_TASK = 500_000
+
+
+def each_once(rows: DataFrame, stored: int, *together: str) -> DataFrame:
+    """``rows`` without those repeating a ``trans_id``, all rows of each ``together`` in one task.
+
+    Repeats agree in every column, so they meet there, and sums by ``together`` need not
+    move the rows again.  ``stored`` is the most rows there can be.  It sets the number of
+    tasks, since a task holds the numbers of all rows that it compares.
+    """
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-stored // COMPARED_PER_TASK))
+    return rows.repartition(tasks, *together).dropDuplicates([*together, "trans_id"]).drop("trans_id")
+
+
 def counted_payments(transactions: DataFrame, last: datetime.date) -> DataFrame:
     """``loan_id, date, amount`` of the withdrawals dated by ``last`` that name a loan; rows repeating a ``trans_id`` count once."""
-    return (
+    paid = (
         transactions.where(F.col("loan_id").isNotNull() & (F.upper("type") == "WITHDRAWAL"))
         .where(F.col("amount").isNotNull() & (F.col("date") <= F.lit(last)))
         .select("trans_id", "loan_id", "date", "amount")
-        .dropDuplicates(["trans_id"])
-        .drop("trans_id")
     )
+    return each_once(paid, transactions.count(), "loan_id")
 
 
 def loan_payment_schedule(t: BankTables) -> DataFrame:
@@ -89,20 +103,22 @@ def loan_arrears(t: BankTables, transactions: DataFrame, as_of="1999-12-31") ->
     )
 
 
+def _movements(transactions: DataFrame) -> DataFrame:
+    """``trans_id, account_id, date, moved`` of every stored credit and withdrawal that has a date and an amount."""
+    kind = F.upper("type")
+    moved = F.when(kind == "CREDIT", F.col("amount")).when(kind == "WITHDRAWAL", -F.col("amount"))
+    return transactions.select("trans_id", "account_id", "date", moved.alias("moved")).where(
+        "date is not null and moved is not null"
+    )
+
+
 def counted_movements(transactions: DataFrame) -> DataFrame:
     """``account_id, date, moved`` of every credit (above 0) and withdrawal (below 0).
 
     Rows repeating a ``trans_id`` count once; rows of another type, or without date or
-    amount, do not count.
+    amount, do not count.  All rows of an account and date are in one task.
     """
-    kind = F.upper("type")
-    moved = F.when(kind == "CREDIT", F.col("amount")).when(kind == "WITHDRAWAL", -F.col("amount"))
-    return (
-        transactions.select("trans_id", "account_id", "date", moved.alias("moved"))
-        .where("date is not null and moved is not null")
-        .dropDuplicates(["trans_id"])
-        .drop("trans_id")
-    )
+    return each_once(_movements(transactions), transactions.count(), "account_id", "date")
 
 
 def account_balance_history(transactions: DataFrame) -> DataFrame:
@@ -111,12 +127,12 @@ def account_balance_history(transactions: DataFrame) -> DataFrame:
     Credits add to a balance that starts at 0 and withdrawals take from it.  Rows
     repeating a ``trans_id`` count once; rows of another type, or without date or
     amount, do not count.  Every account runs to the latest month of the table.  Rows are
-    summed per account and month first, so a busy account reaches the running
-    sum with one row a month.
+    dealt out and summed per account and month first, so a busy account is spread over its
+    months and reaches the running sum with one row for each.
     """
-    counted = counted_movements(transactions).withColumn("month", F.trunc("date", "month"))
-    months = counted.groupBy("account_id", "month").agg(F.sum("moved").alias("moved"))
-    latest = counted.agg(F.max("month").alias("latest"))
+    monthly = transactions.withColumn("date", F.trunc("date", "month"))
+    months = counted_movements(monthly).groupBy("account_id", F.col("date").alias("month")).agg(F.sum("moved").alias("moved"))
+    latest = _movements(monthly).agg(F.max("date").alias("latest"))  # repeats do not change it
     so_far = Window.partitionBy("account_id").orderBy("month")
     following = F.coalesce(F.lead("month").over(so_far), F.add_months("latest", 1))
     return (

@@ -90,7 +90,7 @@ def test_arrears_equal_those_of_the_expanded_schedule(spark, data_root, size):
     source = os.path.join(data_root, size)
     con = duck_for(source)
     con.register("plan", jobs.loan_payment_schedule(spark, source).toArrow())
-    con.execute(f"CREATE VIEW trans AS SELECT * FROM read_parquet('{source}/trans.parquet')")
+    con.execute(f"CREATE OR REPLACE VIEW trans AS SELECT * FROM read_parquet('{source}/trans.parquet')")
     got = rows_of(jobs.loan_arrears(spark, source))
     assert got and got == duck_rows(con, ARREARS_SQL)
 

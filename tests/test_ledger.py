@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from loanlens.plans import ledger
 
 from .tables import D, loan, tables
@@ -23,3 +25,15 @@ def test_balances_carry_over_quiet_months(spark):
         (7, D(1995, 1, 31), 100), (7, D(1995, 2, 28), 100), (7, D(1995, 3, 31), -30), (7, D(1995, 4, 30), -30),
         (8, D(1995, 4, 30), 5),
     ]
+
+
+def test_a_task_compares_a_bounded_number_of_transactions(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "COMPARED_PER_TASK", 50, raising=False)
+    rows = spark.range(2000).selectExpr(
+        "id as trans_id", "7L as account_id", "date_add(date'1995-01-01', cast(id as int)) as date", "'CREDIT' as type",
+        "cast(1 as decimal(12,2)) as amount", "id % 900 as loan_id",
+    )
+    twice = rows.union(rows)
+    for counted in (ledger.counted_movements(twice), ledger.counted_payments(twice.withColumn("type", F.lit("WITHDRAWAL")), D(2005, 1, 1))):
+        sizes = [r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 2000 and max(sizes) < 200
