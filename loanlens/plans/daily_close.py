@@ -31,12 +31,13 @@ def _principal(version: str, *statuses: str):
 
 
 def daily_changes(book: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per day of arrival: loans that are new or updated, and what they add to the book's totals."""
+    """Per day of arrival: loans that are new or updated, and what they add to the book's totals.
+
+    ``accepted`` has one row per loan and day, as :func:`newest_per_day` leaves it.
+    """
     version = F.struct("amount", "status")
-    arrived = accepted.groupBy("loan_id", F.to_date("loaded_at").alias("book_day")).agg(
-        F.max_by(version, "loaded_at").alias("now")
-    )
-    known = newest_per_loan(book.join(accepted.select("loan_id"), "loan_id", "left_semi"))
+    arrived = accepted.select("loan_id", F.to_date("loaded_at").alias("book_day"), version.alias("now"))
+    known = newest_per_loan(book.join(accepted.select("loan_id"), "loan_id", "left_semi"), ["loan_id", "amount", "status"])
     stored = known.select("loan_id", F.lit(None).cast("date").alias("book_day"), version.alias("now"))
     by_day = Window.partitionBy("loan_id").orderBy(F.asc_nulls_first("book_day"))
     steps = stored.union(arrived).withColumn("before", F.lag("now").over(by_day)).where("book_day is not null")
@@ -93,8 +94,11 @@ def close_days(spark: SparkSession, path: str, t: BankTables, until=None) -> Non
 
 
 def newest_per_day(rows: DataFrame) -> DataFrame:
-    """The last version of each loan on each day of arrival."""
-    newest = rows.groupBy("loan_id", F.to_date("loaded_at")).agg(F.max_by(F.struct(*LOAN_COLUMNS), "loaded_at").alias("r"))
+    """The last version of each loan on each day of arrival.
+
+    Few loans arrive twice a day, so the rows are dealt out by loan as they are, not compared in each file first.
+    """
+    newest = rows.repartition("loan_id").groupBy("loan_id", F.to_date("loaded_at")).agg(F.max_by(F.struct(*LOAN_COLUMNS), "loaded_at").alias("r"))
     return newest.select("r.*")
 
 

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 
 import pytest
 
@@ -67,5 +68,12 @@ def test_a_close_that_stops_part_way_is_made_up_for(spark, tmp_path, monkeypatch
     assert rows_of(daily_close.read_closings(spark, path)) == CLOSINGS
 
 
+def test_changes_move_loans_by_their_number_alone(spark):
+    loans = daily_close.newest_per_day(bank(spark).loan)
+    plan = daily_close.daily_changes(bank(spark).loan, loans)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and all("," not in k for k in keys), keys
+
+
 def test_no_loans(spark, tmp_path):
     assert daily_close.loan_book_daily_close(tables(spark), str(tmp_path / "book")).count() == 0
