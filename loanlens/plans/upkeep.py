loan_trends_upkeep: read the loan feed once for all monthly batches

Symptom: Every monthly batch read the whole loan feed again to pick out its own rows, so the rows read grew with feed size times months.
Evidence: Over 412,000 loan rows the feed was scanned 50 times, 20.6 of 39.1 million rows read; over 4.1 million rows it was scanned 54 times, 222 of 424 million rows read.
Fix: Write the later rows out by month in one pass and let each batch read only its own month; batches are applied one by one as before.
Effect: at 1 GB of input CPU 1525 -> 1262 s, shuffle 5.45 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 64.48 -> 33.69 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8991 -> 7100 s, shuffle 108.43 -> 108.43 GB, spill 0.00 -> 0.00 GB, read 404.22 -> 215.95 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1600 -> 1257 s, shuffle 5.45 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 64.48 -> 33.69 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from loanlens.plans.portfolio import month_of_grant, rolled_up_months
 from loanlens.plans.snapshots import merged_folders, newest_per_loan
 from loanlens.schema import LOAN
-from loanlens.sources.parts import parts_in_force, put_in_force, read_folders, write_folder
+from loanlens.sources.parts import parts_in_force, put_in_force, read_folders, write_folder, write_folders_by
 from loanlens.sources.tables import BankTables
 
 #: What the totals need of a loan.
@@ -66,15 +66,16 @@ def read_trends(spark: SparkSession, path: str) -> DataFrame:
 
 
 def loan_trends_upkeep(t: BankTables, path: str, cutoff: str = "1998-01-01 00:00:00") -> DataFrame:
-    """Build the totals from the rows loaded before ``cutoff``, apply the later rows month by month, and return the trends."""
+    """Build the totals from the rows loaded before ``cutoff``, apply the later rows month by month, and return the trends.
+
+    The later rows are dealt out to their months in one pass, so each batch reads only its own.
+    """
     spark = t.loan.sparkSession
     later = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
     apply_batch(spark, path, t.loan.where(~later))
-    month = F.date_trunc("month", "loaded_at").cast("timestamp_ntz")
-    for row in t.loan.where(later).select(month.alias("month")).distinct().orderBy("month").collect():
-        start = F.lit(row["month"]).cast("timestamp_ntz")
-        within = (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("interval 1 month"))
-        apply_batch(spark, path, t.loan.where(later & within))
+    months = t.loan.where(later).select(*_VERSION.names, F.trunc("loaded_at", "month").alias("loaded_in"))
+    for month in write_folders_by(months, path, "loaded_in"):
+        apply_batch(spark, path, read_folders(spark, path, [month], _VERSION))
     return read_trends(spark, path)
 
 

@@ -34,6 +34,22 @@ def write_folder(rows: DataFrame, path: str) -> str:
     return folder
 
 
+def _names_below(spark: SparkSession, path: str) -> list[str]:
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
+
+
+def write_folders_by(rows: DataFrame, path: str, key: str) -> list[str]:
+    """Write ``rows`` in one pass, those of each date in ``key`` to a folder of their own.
+
+    Returns the folders' names, the earliest date first.  Their files leave out ``key``.
+    """
+    spark, folder = rows.sparkSession, f"rows-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(key).parquet(f"{path}/{folder}")
+    return sorted(f"{folder}/{name}" for name in _names_below(spark, f"{path}/{folder}") if name.startswith(f"{key}="))
+
+
 def put_in_force(spark: SparkSession, path: str, parts: Parts) -> None:
     """From now on the table at ``path`` consists of these folders."""
     rows = [F.struct(F.lit(part).alias("part"), F.lit(f).alias("folder")) for part, folders in parts.items() for f in folders]
@@ -54,7 +70,4 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     """
     in_force = {folder for folders in parts_in_force(spark, path).values() for folder in folders}
     in_force.add((newest_version(spark, path) or "").rsplit("/", 1)[-1])
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
-    return sorted(f"{path}/{name}" for name in names if name.startswith(("rows-", "version-")) and name not in in_force)
+    return sorted(f"{path}/{name}" for name in _names_below(spark, path) if name.startswith(("rows-", "version-")) and name not in in_force)

@@ -9,6 +9,7 @@ import pytest
 from loanlens.operators.periods import merged_periods, overlapping
 from loanlens.plans import card_blocks, limits, portfolio, roll_rates, snapshots, survival, upkeep
 from loanlens.schema import LOAN, TRANS
+from loanlens.sources.tables import BankTables
 
 from .conftest import rows_of
 from .tables import D, loan, tables
@@ -123,3 +124,29 @@ def test_trends_follow_every_batch(spark, tmp_path, monkeypatch):
         current = snapshots.newest_per_loan(spark.createDataFrame(seen, LOAN))
         want = [r for r in rows_of(portfolio.loan_trends_rollup(tables(spark, loans=current.collect())))]
         assert rows_of(upkeep.read_trends(spark, path)) == want
+
+
+def test_the_feed_is_not_read_again_for_every_month(spark, tmp_path, monkeypatch):
+    days_on = [-800, -731, -1, 0, 30, 31, 59, 60, 400]  # ends and starts of months, and one month without rows between
+    rows = [loan(n % 5, 5, 10 * n, date=D(1999, 1 + n, 1), loaded_at=day(at)) for n, at in enumerate(days_on)]
+    rows += [rows[-1], loan(8, 5, None, date=None, loaded_at=day(31)), loan(9, 5, 7, loaded_at=None)]
+    spark.createDataFrame(rows, LOAN).write.parquet(str(tmp_path / "feed"))
+    feed, batches, apply_batch = spark.read.parquet(str(tmp_path / "feed")), [], upkeep.apply_batch
+
+    def noted(session, path, batch):
+        batches.append((any("/feed/" in f for f in batch.inputFiles()), sorted(r.loaded_at for r in batch.collect())))
+        apply_batch(session, path, batch)
+
+    monkeypatch.setattr(upkeep, "apply_batch", noted)
+    got = upkeep.loan_trends_upkeep(BankTables.of(loan=feed), str(tmp_path / "trends"))
+    months = [[-800, -731], [-1], [0, 30], [31, 31, 59], [60], [400, 400]]
+    assert batches == [(n == 0, [day(at) for at in month]) for n, month in enumerate(months)]
+    current = snapshots.newest_per_loan(feed.where("loaded_at is not null"))
+    assert rows_of(got) == rows_of(portfolio.loan_trends_rollup(BankTables.of(loan=current)))
+
+
+def test_upkeep_without_later_loans(spark, tmp_path):
+    early = tables(spark, loans=[loan(1, 5, 10, loaded_at=day(-800))])
+    got = upkeep.loan_trends_upkeep(early, str(tmp_path / "trends"))
+    assert rows_of(got) == rows_of(portfolio.loan_trends_rollup(early))
+    assert rows_of(upkeep.loan_trends_upkeep(tables(spark), str(tmp_path / "none"))) == rows_of(portfolio.loan_trends_rollup(tables(spark)))
