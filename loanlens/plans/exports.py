report_csv_exports: sum the repaid loans per account once for five reports

Symptom: Five of the nine reports start from the repaid loans summed per account, and each read and summed the whole loan table for itself.
Evidence: Over 4.1 million loan rows the loan table was read 8 times, 33.0 of 46.0 million rows read, and the same sums per account were shuffled again for each of these reports.
Fix: Compute the sums once, keep them on the executors' disks while the reports are written, and give them back afterwards; the reports themselves are unchanged.
Effect: at 1 GB of input CPU 733 -> 793 s, shuffle 3.35 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.85 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 3123 -> 2328 s, shuffle 20.97 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 30.02 -> 23.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 840 -> 772 s, shuffle 3.09 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.76 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +80,19 @@ def published_reports(t: BankTables) -> dict[str, DataFrame]:
 def report_csv_exports(t: BankTables, folder: str) -> DataFrame:
     """Write each published report to ``<folder>/<report>`` as CSV and count the rows written.
 
-    The exports run as concurrent jobs.  The counts come from reading the
-    written folders back with each report's schema, all nine in one job.
+    Five reports start from the repaid loans summed per account.  These sums are kept on
+    the executors' disks meanwhile, and Spark takes them from there wherever a report asks for
+    them, instead of reading and summing the loans again.  The exports run as concurrent jobs.  The
+    counts come from reading the written folders back with each report's schema, all nine in one job.
     """
     spark = t.loan.sparkSession
     reports = {name: (report, f"{folder.rstrip('/')}/{name}") for name, report in published_reports(t).items()}
-    run_all([(lambda report=report, path=path: export_csv(report, path)) for report, path in reports.values()])
+    accounts = per_account(repaid(t.loan)).persist(StorageLevel.DISK_ONLY)
+    try:
+        accounts.count()  # else the concurrent exports would each begin to sum
+        run_all([(lambda report=report, path=path: export_csv(report, path)) for report, path in reports.values()])
+    finally:
+        accounts.unpersist()
     counts = [
         read_csv(spark, path, report.schema)
         .agg(F.count(F.lit(1)).alias("row_count"))

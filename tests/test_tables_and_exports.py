@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.operators.relations import per_account, repaid
 from loanlens.plans import expiry_tables, exports, quality, snapshots
 from loanlens.plans.cards import expiration_report
 from loanlens.schema import LOAN
@@ -179,3 +180,27 @@ def test_load_bank_tables_writes_every_row(spark, data_root, tmp_path):
     out = {r["table_name"]: r["row_count"] for r in exports.load_bank_tables(spark, source, str(tmp_path / "t")).collect()}
     t = load_tables(spark, source)
     assert out["loan"] == t.loan.count() and out["card"] == t.card.count() and len(out) == 6
+
+
+def test_exports_sum_the_loans_per_account_once(spark, tmp_path, monkeypatch):
+    loans = [loan(1, 5, 9000, payments="10"), loan(1, 5, 9000, payments="10"), loan(2, 5, None), loan(3, None, 10), loan(4, 6, 10, None), loan(5, 7, 20)]
+    bank = tables(
+        spark,
+        loans=loans,
+        disp=[(1, 10, 5, "OWNER"), (2, 11, 5, "DISPONENT"), (3, 12, 7, "OWNER"), (4, 13, 6, None)],
+        clients=[(10, "F", D(1970, 1, 1), 1), (11, "M", None, 1), (12, None, D(1980, 1, 1), None)],
+    )
+    want = {name: report.count() for name, report in exports.published_reports(bank).items()}
+    kept, write_csv = set(), exports.export_csv
+
+    def noted(report, path):
+        if "InMemoryTableScan" in report._jdf.queryExecution().executedPlan().toString():
+            kept.add(path.rsplit("/", 1)[-1])
+        return write_csv(report, path)
+
+    monkeypatch.setattr(exports, "export_csv", noted)
+    got = exports.report_csv_exports(bank, str(tmp_path / "reports"))
+    assert {r.report: r.row_count for r in got.collect()} == want
+    assert want["account_loan_ranking"] == 3 and want["client_balances"] == 1
+    assert kept == {"account_loan_ranking", "gender_age_profile", "district_loan_summary", "district_loan_share", "client_balances"}
+    assert not per_account(repaid(bank.loan)).storageLevel.useDisk  # given back
