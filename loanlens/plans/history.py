@@ -37,8 +37,8 @@ def account_history_at_grant(t: BankTables, transactions: DataFrame) -> DataFram
     """Per current loan: the account's age, balance and earlier loans on the day of the grant.
 
     Only what happened strictly before that day counts.  Loans and transactions
-    are summed per account and day first, so the running sums see at most one
-    row a day of a busy account, and its loans meet them spread over the days.
+    are summed per account and day first, so the running sums see at most two
+    rows a day of a busy account, and its loans meet them spread over the days.
     """
     loans = newest_per_loan(t.loan, ["loan_id", "account_id", "date", "amount", "status"]).where("date is not null")
     granted = loans.groupBy("account_id", "date").agg(
@@ -51,21 +51,17 @@ def account_history_at_grant(t: BankTables, transactions: DataFrame) -> DataFram
         F.lit(0).cast("long").alias("principal"),
         F.sum("moved").cast("decimal(22,2)").alias("moved"),
     )
-    days = (
-        granted.union(moved)
-        .groupBy("account_id", "date")
-        .agg(*(F.sum(c).alias(c) for c in ("loans", "principal", "moved")))
-    )
-    before = Window.partitionBy("account_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = "OVER (PARTITION BY account_id ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"
     history = (
-        days.select(
+        granted.union(moved)
+        .select(
             "account_id",
             "date",
             "loans",
-            F.coalesce(F.sum("loans").over(before), F.lit(0)).alias("earlier_loans"),
-            F.coalesce(F.sum("principal").over(before), F.lit(0)).alias("earlier_principal"),
-            F.max(F.when(F.col("loans") > 0, F.col("date"))).over(before).alias("last_loan"),
-            F.sum("moved").over(before).cast("decimal(22,2)").alias("balance_before"),
+            F.expr(f"coalesce(sum(loans) {before}, 0)").alias("earlier_loans"),
+            F.expr(f"coalesce(sum(principal) {before}, 0)").alias("earlier_principal"),
+            F.expr(f"max(CASE WHEN loans > 0 THEN date END) {before}").alias("last_loan"),
+            F.expr(f"sum(moved) {before}").cast("decimal(22,2)").alias("balance_before"),
         )
         .where("loans > 0")
         .join(t.account.select("account_id", "opened"), "account_id", "left")

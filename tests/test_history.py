@@ -53,6 +53,20 @@ def test_history_counts_only_what_came_before_the_grant(spark):
     ]
 
 
+def test_a_day_with_loans_and_movements_counts_only_for_later_days(spark):
+    days = [D(1995, 3, 1), D(1995, 3, 1), D(1995, 3, 2), None]
+    loans = [loan(n, 5, 100, date=date) for n, date in enumerate(days)] + [loan(9, None, 100, date=days[0])]
+    paid = [(n, 5, date, "CREDIT", "10", None) for n, date in enumerate([days[0], days[0], days[2], None])]
+    paid += [paid[0], (8, None, D(1995, 1, 1), "CREDIT", "10", None)]
+    history_of = history.account_history_at_grant(tables(spark, loans=loans), moves(spark, paid))
+    assert sorted(tuple(r) for r in history_of.collect()) == [
+        (0, 5, None, 0, 0, None, None, 0), (1, 5, None, 0, 0, None, None, 0), (2, 5, None, 2, 200, 1, Decimal(20), 0)
+    ]
+    # The days go to the running sums as they are: one more sum by day would hold all of them in memory again.
+    plan = history_of._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Window") : plan.index("Union")]
+
+
 def test_equal_statuses_in_a_row_are_one_period(spark):
     steps = [(1, None), (2, None), (3, "C"), (4, "D"), (5, "D"), (6, "C"), (6, "C")]
     rows = [loan(1, 5, 100, status, loaded_at=at(day)) for day, status in reversed(steps)] + [loan(2, 5, 1, None, loaded_at=at(9))]
